@@ -32,38 +32,43 @@ def is_float_text(text: Column) -> Column:
     return text.rlike(FLOAT_PATTERN)
 
 
-def _clean(text: Column) -> Column:
+def clean_number_text(text: Column) -> Column:
+    """Number text without white space and underscores.
+
+    Materialize it as a column before ``integer_of_clean`` / ``float_of_clean``
+    so the replacement runs once per value.
+    """
     return F.regexp_replace(text, STRIP_PATTERN, "")
 
 
-def integer_of_valid(text: Column) -> Column:
-    """BIGINT of text already known to match the integer grammar; NULL beyond 64 bits."""
-    return _clean(text).try_cast("bigint")
+def integer_of_clean(clean: Column) -> Column:
+    """BIGINT of cleaned valid integer text; NULL beyond 64 bits."""
+    return clean.try_cast("bigint")
 
 
-def float_of_valid(text: Column) -> Column:
-    """DOUBLE of text already known to match the float grammar.
+def float_of_clean(clean: Column) -> Column:
+    """DOUBLE of cleaned valid float text.
 
     Overflow gives infinity, and signed NaN is accepted, as in Python. Valid
     text holds the letter n only when it spells inf, infinity or nan.
     """
-    clean = F.lower(_clean(text))
+    lower = F.lower(clean)
     special = (
-        F.when(clean.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(clean.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(clean.isin("-inf", "-infinity"), F.lit(float("-inf")))
+        F.when(lower.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
+        .when(lower.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
+        .when(lower.isin("-inf", "-infinity"), F.lit(float("-inf")))
     )
-    return F.when(clean.contains("n"), special).otherwise(clean.try_cast("double"))
+    return F.when(lower.contains("n"), special).otherwise(clean.try_cast("double"))
 
 
 def integer_value(text: Column) -> Column:
     """BIGINT value of strict integer text; NULL when invalid or outside 64 bits."""
-    return F.when(is_integer_text(text), integer_of_valid(text))
+    return F.when(is_integer_text(text), integer_of_clean(clean_number_text(text)))
 
 
 def float_value(text: Column) -> Column:
     """DOUBLE value of strict float text; NULL when invalid."""
-    return F.when(is_float_text(text), float_of_valid(text))
+    return F.when(is_float_text(text), float_of_clean(clean_number_text(text)))
 
 
 def is_finite(value: Column) -> Column:

@@ -23,52 +23,77 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def parse_timestamp(text: Column) -> Column:
-    """TIMESTAMP of strict timestamp text, NULL when it is not a real instant.
+def timestamp_parts(text: Column) -> Column:
+    """Array of the eight pattern groups of timestamp text, NULL when it does not match.
 
-    Text without a zone is read as UTC. Impossible dates, hours over 23,
-    minutes or seconds over 59 and zone offsets beyond 18 hours give NULL.
+    Materialize it as a column (one projection) before ``timestamp_from_parts``
+    so the regular expression runs once per value.
     """
-    parts = F.split(
-        F.regexp_replace(text, TIMESTAMP_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|"
+    return F.when(
+        text.rlike(TIMESTAMP_PATTERN),
+        F.split(F.regexp_replace(text, TIMESTAMP_PATTERN, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|"),
     )
 
+
+def timestamp_from_parts(parts: Column) -> Column:
+    """TIMESTAMP from ``timestamp_parts``; NULL when the parts are not a real instant.
+
+    Text without a zone is UTC. Impossible dates, hours over 23, minutes or
+    seconds over 59 and zone offsets beyond 18:00 give NULL. The instant is
+    computed with integer arithmetic on epoch days and microseconds, so it
+    does not depend on the session time zone.
+    """
+
     def part(i: int) -> Column:
         return F.get(parts, i)
 
     def number(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).try_cast("int")
+        # Casts only ever see digit strings: a failing cast costs an exception.
+        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
 
+    year, month, day = part(0).cast("int"), part(1).cast("int"), part(2).cast("int")
+    hour, minute, second = number(3), number(4), number(5)
     zone = part(7)
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(zone.startswith("-"), -1).otherwise(1)
-        * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-    )
-    fraction_micros = F.rpad(part(6), 6, "0").try_cast("bigint")
-    seconds = number(5)
-    whole = F.try_make_timestamp(
-        part(0).try_cast("int"),
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        number(3),
-        number(4),
-        seconds.cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
+    has_offset = F.length(zone) == 6
+    zone_hours = F.when(has_offset, F.substring(zone, 2, 2).cast("int")).otherwise(0)
+    zone_minutes = F.when(has_offset, F.substring(zone, 5, 2).cast("int")).otherwise(0)
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = sign * (zone_hours * 60 + zone_minutes)
+
+    month_ok = (month >= 1) & (month <= 12)
+    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
+    epoch_day = F.unix_date(first_of_month).cast("bigint") + day - 1
+    seconds_of_day = (hour * 60 + minute) * 60 + second
     micros = (
-        F.unix_micros(whole)
-        + fraction_micros
-        - offset_minutes.try_cast("bigint") * 60 * MICROS_PER_SECOND
+        epoch_day * MICROS_PER_DAY
+        + seconds_of_day.cast("bigint") * MICROS_PER_SECOND
+        + F.rpad(part(6), 6, "0").cast("bigint")
+        - offset_minutes.cast("bigint") * 60 * MICROS_PER_SECOND
     )
     valid = (
-        text.rlike(TIMESTAMP_PATTERN)
-        & (seconds <= 59)
-        & (F.abs(offset_minutes) <= 18 * 60)
-        & (F.substring(zone, 5, 2).try_cast("int").isNull() | (F.substring(zone, 5, 2).try_cast("int") <= 59))
+        parts.isNotNull()
+        & month_ok
+        & day_ok
+        & (hour <= 23)
+        & (minute <= 59)
+        & (second <= 59)
+        & (zone_minutes <= 59)
+        & (zone_hours * 60 + zone_minutes <= 18 * 60)
     )
     return F.when(valid, F.timestamp_micros(micros))
 
 
+def with_timestamp(df, text_col: str, out_col: str):
+    """``df`` plus ``out_col``: the strict timestamp parse of ``text_col``."""
+    tmp = f"_{out_col}_parts"
+    staged = df.select("*", timestamp_parts(F.col(text_col)).alias(tmp))
+    return staged.select(
+        *[F.col(c) for c in df.columns if c != out_col],
+        timestamp_from_parts(F.col(tmp)).alias(out_col),
+    )
+
+
 def utc_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 

@@ -70,10 +70,12 @@ def _number_ok(kind: str, text: Column) -> Column:
     return numbers.is_integer_text(text) if kind == INTEGER else numbers.is_float_text(text)
 
 
-def _number_value(kind: str, text: Column, ok: Column) -> Column:
-    if kind == INTEGER:
-        return F.when(ok, numbers.integer_of_valid(text))
-    return F.when(ok, numbers.float_of_valid(text))
+def _clean(i: int) -> str:
+    return f"_clean_{i}"
+
+
+def _parts(i: int) -> str:
+    return f"_parts_{i}"
 
 
 def parse_lines(
@@ -87,33 +89,43 @@ def parse_lines(
     Returns ``keep`` columns, ``raw_line``, ``error_kind``, ``error_column``,
     one typed column per schema column (timestamps as TIMESTAMP, NULL when
     unloadable) and ``_text_<i>`` text columns for the timestamp columns.
+
+    Work is laid out in projections (tokens, field texts, cleaned numbers and
+    timestamp parts, typed values, error) so that every regular expression
+    runs once per field; Spark keeps them as separate steps of one code-
+    generated stage.
     """
     keep = list(keep)
     tok = _tokenize(lines, line_col, keep, schema)
 
     numeric = [(i, n, k) for i, (n, k) in enumerate(schema.columns) if k in (INTEGER, FLOAT)]
+    times = [i for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
+    time_texts = [_text(i) for i in times]
     checks = tok.select(
         *keep,
         RAW_LINE,
         "_bad_csv",
         *[_text(i) for i in range(len(schema.columns))],
         *[_number_ok(k, F.col(_text(i))).alias(_ok(i)) for i, _, k in numeric],
+        *[numbers.clean_number_text(F.col(_text(i))).alias(_clean(i)) for i, _, _ in numeric],
+        *[timestamps.timestamp_parts(F.col(_text(i))).alias(_parts(i)) for i in times],
     )
 
     typed_cols = []
     for i, (name, kind) in enumerate(schema.columns):
-        text = F.col(_text(i))
-        if kind in (INTEGER, FLOAT):
-            typed_cols.append(_number_value(kind, text, F.col(_ok(i))).alias(name))
+        if kind == INTEGER:
+            typed_cols.append(F.when(F.col(_ok(i)), numbers.integer_of_clean(F.col(_clean(i)))).alias(name))
+        elif kind == FLOAT:
+            typed_cols.append(F.when(F.col(_ok(i)), numbers.float_of_clean(F.col(_clean(i)))).alias(name))
         elif kind == TIMESTAMP:
-            typed_cols.append(timestamps.parse_timestamp(text).alias(name))
+            typed_cols.append(timestamps.timestamp_from_parts(F.col(_parts(i))).alias(name))
         else:
-            typed_cols.append(text.alias(name))
+            typed_cols.append(F.col(_text(i)).alias(name))
     typed = checks.select(
         *keep,
         RAW_LINE,
         "_bad_csv",
-        *[_text(i) for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP],
+        *time_texts,
         *[_ok(i) for i, _, _ in numeric],
         *typed_cols,
     )
@@ -134,20 +146,23 @@ def parse_lines(
         elif kind == FLOAT:
             tests.append((~numbers.is_finite(F.col(name)), "non_finite", name))
 
-    error = None
-    for cond, kind, col in tests:
-        value = F.struct(F.lit(kind).alias("kind"), F.lit(col).cast("string").alias("column"))
-        error = F.when(cond, value) if error is None else error.when(cond, value)
-
-    time_texts = [_text(i) for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
-    out = typed.select(
+    # The first failing test, as a small code looked up in two constant arrays.
+    code = None
+    for n, (cond, _, _) in enumerate(tests, start=1):
+        code = F.when(cond, F.lit(n)) if code is None else code.when(cond, F.lit(n))
+    kinds = F.array(*[F.lit(kind) for _, kind, _ in tests])
+    columns = F.array(*[F.lit(col).cast("string") for _, _, col in tests])
+    coded = typed.select(
+        *keep, RAW_LINE, *[F.col(n) for n in schema.names], *time_texts, code.alias("_error")
+    )
+    out = coded.select(
         F.inline(
             F.array(
                 F.struct(
                     *[F.col(c) for c in keep],
                     F.col(RAW_LINE),
-                    error.getField("kind").alias(ERROR_KIND),
-                    error.getField("column").alias(ERROR_COLUMN),
+                    F.try_element_at(kinds, F.col("_error")).alias(ERROR_KIND),
+                    F.try_element_at(columns, F.col("_error")).alias(ERROR_COLUMN),
                     *[F.col(n) for n in schema.names],
                     *[F.col(t) for t in time_texts],
                 )
@@ -235,3 +250,8 @@ def rejected_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line with any error, verbatim: the invalid table in quarantine mode."""
     return parsed.where(F.col(ERROR_KIND).isNotNull()).select(*keep, RAW_LINE)
 
+
+
+def diagnose_lines(lines: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "value") -> DataFrame:
+    """Every line with its first failure, or NULL error columns when it loads."""
+    return parse_lines(lines, schema, line_col).select(RAW_LINE, ERROR_KIND, ERROR_COLUMN)
