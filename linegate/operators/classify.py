@@ -242,8 +242,8 @@ def unloadable_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def loadable_rows(parsed: DataFrame, schema: LineSchema = TAXI_TRIPS, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows of lines with no error at all, in table types."""
-    return parsed.where(F.col(ERROR_KIND).isNull()).select(*keep, *schema.names)
+    """Rows of lines with no error at all, in table types (``keep`` columns last)."""
+    return parsed.where(F.col(ERROR_KIND).isNull()).select(*schema.names, *keep)
 
 
 def rejected_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

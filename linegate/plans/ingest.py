@@ -54,14 +54,16 @@ class IngestResult:
     invalid_table: str
 
 
-def classify_data_lines(numbered: DataFrame, schema: LineSchema = TAXI_TRIPS) -> tuple[DataFrame, DataFrame]:
+def classify_data_lines(
+    numbered: DataFrame, schema: LineSchema = TAXI_TRIPS, extra: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Parse numbered lines and return (persisted rows, data lines).
 
     The persisted frame keeps only what the two outputs need: the typed
     columns, the error, and the raw line of rejected lines only. The caller
-    unpersists it.
+    unpersists it. ``extra`` columns of ``numbered`` are carried along.
     """
-    keep = [line_source.LINE_ID, line_source.FILE_PATH, line_source._BLOCK_START]
+    keep = [line_source.LINE_ID, line_source.FILE_PATH, line_source._BLOCK_START, *extra]
     parsed = classify.parse_lines(numbered, schema, line_col=line_source.VALUE, keep=keep)
     slim = parsed.select(
         *keep,
@@ -85,17 +87,25 @@ def ingest_lines(
     schema: LineSchema = TAXI_TRIPS,
     valid_location: str | None = None,
     invalid_location: str | None = None,
+    extra: tuple[str, ...] = (),
 ) -> IngestResult:
-    """Classify numbered lines (see ``numbered_lines``) and append both sides."""
+    """Classify numbered lines (see ``numbered_lines``) and append both sides.
+
+    ``extra`` string columns of ``numbered`` (e.g. the source object) are
+    appended to the valid table after the schema columns.
+    """
     if on_unloadable not in (FAIL, QUARANTINE):
         raise ValueError(f"on_unloadable must be {FAIL!r} or {QUARANTINE!r}")
     spark = numbered.sparkSession
+    valid_schema = schema.table_schema()
+    for name in extra:
+        valid_schema = valid_schema.add(name, "string")
     # Refuse mismatched targets before reading anything.
-    for table, wanted in ((valid_table, schema.table_schema()), (invalid_table, REJECTS_SCHEMA)):
+    for table, wanted in ((valid_table, valid_schema), (invalid_table, REJECTS_SCHEMA)):
         if spark.catalog.tableExists(table):
             check_same_columns(spark.table(table).schema, wanted, table)
 
-    slim, data = classify_data_lines(numbered, schema)
+    slim, data = classify_data_lines(numbered, schema, extra)
     try:
         if on_unloadable == FAIL:
             unloadable = classify.unloadable_lines(data)
@@ -105,9 +115,9 @@ def ingest_lines(
             reject_kinds = PARSER_KINDS
         else:
             reject_kinds = PARSER_KINDS + LOAD_KINDS
-        ensure_table(spark, valid_table, schema.table_schema(), valid_location)
+        ensure_table(spark, valid_table, valid_schema, valid_location)
         ensure_table(spark, invalid_table, REJECTS_SCHEMA, invalid_location)
-        append_table(classify.loadable_rows(data, schema), valid_table)
+        append_table(classify.loadable_rows(data, schema, keep=extra), valid_table)
         rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
         append_table(rejects, invalid_table)
     finally:
@@ -143,3 +153,103 @@ def ingest_csv(
         valid_location=valid_location,
         invalid_location=invalid_location,
     )
+
+
+# Announced-object sets beyond this many rows are joined with a shuffle, not broadcast.
+MAX_BROADCAST_OBJECTS = 2_000_000
+
+
+def relative_object_name(folder: str) -> F.Column:
+    """Path of the scanned file below ``folder`` (the object name)."""
+    prefix = folder.rstrip("/") + "/"
+    path = F.col(line_source.FILE_PATH)
+    start = F.instr(path, F.lit(prefix)) + F.lit(len(prefix))
+    return F.substring(path, start, F.length(path))
+
+
+def ingest_objects(
+    spark: SparkSession,
+    folder: str,
+    objects: DataFrame,
+    valid_table: str,
+    invalid_table: str,
+    *,
+    on_unloadable: str = QUARANTINE,
+    schema: LineSchema = TAXI_TRIPS,
+    valid_location: str | None = None,
+    invalid_location: str | None = None,
+) -> IngestResult:
+    """Ingest only the files of ``folder`` named in ``objects.object_name``.
+
+    Valid rows carry ``object_name``. Lines are numbered straight off the scan
+    and then kept by a semi-join on the object name (broadcast when the object
+    set is small enough, which is counted first).
+    """
+    df = line_source.scan_text(spark, folder)
+    line_source.require_files(df, folder)
+    numbered = line_source.numbered_lines(df).withColumn("object_name", relative_object_name(folder))
+    wanted = objects.select("object_name").distinct().persist()
+    count = wanted.count()
+    side = F.broadcast(wanted) if count <= MAX_BROADCAST_OBJECTS else wanted
+    chosen = numbered.join(side, "object_name", "left_semi")
+    try:
+        return ingest_lines(
+            chosen,
+            valid_table,
+            invalid_table,
+            on_unloadable=on_unloadable,
+            schema=schema,
+            valid_location=valid_location,
+            invalid_location=invalid_location,
+            extra=("object_name",),
+        )
+    finally:
+        wanted.unpersist()
+
+
+def upsert_by_source_line(
+    lines: DataFrame,
+    objects: DataFrame,
+    target_table: str,
+    location: str,
+    schema: LineSchema = TAXI_TRIPS,
+    buckets: int = 64,
+) -> None:
+    """Idempotent load keyed by (object_name, line_no).
+
+    ``lines`` holds (object_name, line_no, line) of the objects being loaded
+    and ``objects`` their names. Each listed object's rows in the target are
+    replaced as a whole by its loadable data lines (line 1 is the header
+    position), so reruns change nothing and lines no longer present go away.
+    """
+    from linegate.plans.line_reports import classified_data_lines
+    from linegate.sinks.upsert import replace_groups
+
+    parsed = classified_data_lines(lines, schema)
+    rows = parsed.where(F.col(classify.ERROR_KIND).isNull()).select("object_name", "line_no", *schema.names)
+    replace_groups(rows, objects.select("object_name"), target_table, location, ["object_name"], buckets)
+
+
+def recover_rejects(rejects: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "raw_line") -> DataFrame:
+    """Stored rejects that the current rules load, typed as valid-table rows."""
+    parsed = classify.parse_lines(rejects, schema, line_col=line_col)
+    return classify.loadable_rows(parsed, schema)
+
+
+def replay_rejects(rejects: DataFrame, valid_table: str, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
+    """Append recoverable stored rejects to the valid table and return them."""
+    recovered = recover_rejects(rejects, schema)
+    append_table(recovered, valid_table)
+    return recovered
+
+
+def dedupe_table(spark: SparkSession, table: str) -> None:
+    """Replace a table's rows with its distinct rows.
+
+    The distinct rows are checkpointed first (the session's checkpoint folder)
+    because the overwrite replaces the files they are read from.
+    """
+    from linegate.sinks.tables import overwrite_table
+
+    distinct = spark.table(table).dropDuplicates().checkpoint(eager=True)
+    overwrite_table(distinct, table)

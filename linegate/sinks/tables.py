@@ -10,6 +10,9 @@ table (as in every fresh session with the in-memory catalog).
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,6 +54,7 @@ def ensure_table(
     if spark.catalog.tableExists(table):
         check_same_columns(spark.table(table).schema, schema, table)
         return
+    found = None
     if location is not None:
         found = _files_schema(spark, location)
         if found is not None:
@@ -62,7 +66,8 @@ def ensure_table(
     if location is not None:
         ddl += " LOCATION '" + location.replace("'", "\\'") + "'"
     spark.sql(ddl)
-    if partition_by and location is not None:
+    if partition_by and found is not None:
+        # Register partitions already written at a re-registered location.
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
@@ -84,3 +89,34 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     check_same_columns(spark.table(table).schema, df.schema, table)
     names = [f.name for f in spark.table(table).schema.fields]
     df.select(*names).write.insertInto(table, overwrite=True)
+
+
+def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> None:
+    """Replace the one partition ``column = value`` of ``table`` with ``df``'s rows.
+
+    ``df`` holds the table's other columns. Writing the same partition twice
+    leaves one copy, which makes a replayed micro-batch harmless.
+    """
+    spark = df.sparkSession
+    names = [f.name for f in spark.table(table).schema.fields if f.name != column]
+    view = f"_rows_{uuid.uuid4().hex}"
+    df.select(*names).createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(f"`{n}`" for n in names)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {int(value)}) SELECT {cols} FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+@contextlib.contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
