@@ -72,7 +72,9 @@ def classify_data_lines(
         F.when(F.col(classify.ERROR_KIND).isNotNull(), F.col(classify.RAW_LINE)).alias(classify.RAW_LINE),
         *schema.names,
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    ids = line_source.first_line_ids(slim).persist(StorageLevel.MEMORY_AND_DISK)
+    # Counting the per-file ids computes (and caches) every parsed line once;
+    # the count bounds the broadcast of the ids.
+    ids = line_source.first_line_ids(slim)
     count = ids.count()
     data = line_source.drop_lines(slim, ids, count)
     return slim, data

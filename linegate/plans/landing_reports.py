@@ -220,3 +220,57 @@ def announced_objects(notices: DataFrame, objects: DataFrame, kind: str = "trip_
     finalized = notices.where(F.col("event_type") == FINALIZE).select(*keys).distinct()
     return objects.where(F.col("kind") == kind).join(finalized, keys, "left_semi")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+BUCKET_UPLOAD_GAPS_SQL = """
+SELECT bucket, count(*) AS objects, min(uploaded_at) AS first_upload, max(uploaded_at) AS last_upload,
+       coalesce(max(gap_us), 0) / 3600e6 AS max_gap_hours
+FROM (SELECT bucket, uploaded_at,
+             epoch_us(uploaded_at) - lag(epoch_us(uploaded_at)) OVER (PARTITION BY bucket ORDER BY uploaded_at) AS gap_us
+      FROM landing_objects)
+GROUP BY 1
+"""
+
+LATE_UPLOADS_SQL = """
+SELECT object_name, bucket, period, uploaded_at,
+       (epoch_us(uploaded_at) - epoch_us(CAST(strptime(period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH AS TIMESTAMP)
+                                          AT TIME ZONE 'UTC')) / 86400e6 AS days_late
+FROM landing_objects
+WHERE kind = 'trip_csv'
+  AND epoch_us(uploaded_at) - epoch_us(CAST(strptime(period || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH AS TIMESTAMP)
+                                        AT TIME ZONE 'UTC') > 604800e6
+"""
+
+ARRIVAL_DELAY_BY_HOUR_SQL = """
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour, count(*) AS notices,
+       avg(d) AS avg_delay_s, max(d) AS max_delay_s, count(*) FILTER (WHERE d > 60) AS delayed
+FROM (SELECT DISTINCT message_id, event_time,
+             (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS d
+      FROM object_notices)
+GROUP BY 1
+"""
+
+NOTICE_OBJECT_RECONCILIATION_SQL = """
+WITH gens AS (
+  SELECT bucket, object_name, generation,
+         bool_or(event_type = 'OBJECT_FINALIZE') AS finalized,
+         bool_or(event_type = 'OBJECT_DELETE') AS deleted
+  FROM object_notices GROUP BY 1, 2, 3),
+live AS (
+  SELECT bucket, object_name, max(generation) AS generation
+  FROM gens WHERE finalized AND NOT deleted GROUP BY 1, 2)
+SELECT o.bucket, o.object_name, 'no_notice' AS issue, o.generation
+FROM landing_objects o
+WHERE NOT EXISTS (SELECT 1 FROM gens g WHERE g.bucket = o.bucket AND g.object_name = o.object_name
+                  AND g.generation = o.generation AND g.finalized)
+UNION ALL
+SELECT l.bucket, l.object_name, 'not_listed', l.generation
+FROM live l
+WHERE NOT EXISTS (SELECT 1 FROM landing_objects o WHERE o.bucket = l.bucket AND o.object_name = l.object_name)
+UNION ALL
+SELECT o.bucket, o.object_name, 'generation_mismatch', o.generation
+FROM landing_objects o JOIN live l ON l.bucket = o.bucket AND l.object_name = o.object_name
+WHERE l.generation <> o.generation
+"""

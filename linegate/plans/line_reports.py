@@ -189,3 +189,54 @@ def text_object_line_stats(lines: DataFrame, objects: DataFrame, text_col: str =
         OBJECT,
         *[F.coalesce(c, zero).alias(c) for c in ["lines", "empty_lines", "blank_lines", "cr_lines", "max_chars", "distinct_lines"]],
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+HEADER_ANOMALIES_SQL = """
+WITH l AS (
+  SELECT t.object_name, t.line_no, regexp_replace(t.line, '\\r$', '') AS v
+  FROM trip_lines t JOIN landing_objects o USING (object_name) WHERE o.kind = 'trip_csv'),
+h AS (SELECT 'VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,'
+             || 'store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,'
+             || 'tolls_amount,improvement_surcharge,total_amount' AS header),
+s AS (
+  SELECT object_name, max(v) FILTER (WHERE line_no = 1) AS first_line,
+         count(*) FILTER (WHERE line_no > 1 AND v = (SELECT header FROM h)) AS repeated_headers
+  FROM l GROUP BY 1)
+SELECT object_name, first_line, coalesce(first_line = (SELECT header FROM h), false) AS first_line_is_header,
+       repeated_headers
+FROM s WHERE NOT coalesce(first_line = (SELECT header FROM h), false) OR repeated_headers > 0
+"""
+
+DUPLICATE_DATA_LINES_SQL = """
+SELECT regexp_replace(t.line, '\\r$', '') AS value, count(*) AS occurrences, count(DISTINCT t.object_name) AS objects
+FROM trip_lines t JOIN landing_objects o USING (object_name)
+WHERE o.kind = 'trip_csv' AND t.line_no > 1
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+TEXT_OBJECT_LINE_STATS_SQL = """
+SELECT o.object_name, count(t.text) AS lines,
+       count(*) FILTER (WHERE t.text = '') AS empty_lines,
+       count(*) FILTER (WHERE t.text <> '' AND regexp_full_match(t.text, '[\\t\\n\\x{0B}\\f\\r\\x{85}\\p{Z}]+')) AS blank_lines,
+       count(*) FILTER (WHERE ends_with(t.text, chr(13))) AS cr_lines,
+       coalesce(max(length(t.text)), 0) AS max_chars,
+       count(DISTINCT t.text) AS distinct_lines
+FROM landing_objects o LEFT JOIN text_lines t USING (object_name)
+WHERE o.kind = 'text'
+GROUP BY 1
+"""
+
+REDELIVERED_OBJECTS_SQL = """
+WITH c AS (
+  SELECT t.object_name, count(*) AS lines,
+         string_agg(t.line, chr(10) ORDER BY t.line_no) AS content, min(o.uploaded_at) AS uploaded_at
+  FROM trip_lines t JOIN landing_objects o USING (object_name) WHERE o.kind = 'trip_csv'
+  GROUP BY 1),
+g AS (
+  SELECT object_name, lines,
+         first_value(object_name) OVER (PARTITION BY lines, content ORDER BY uploaded_at, object_name) AS original_object
+  FROM c)
+SELECT object_name, original_object, lines FROM g WHERE object_name <> original_object
+"""

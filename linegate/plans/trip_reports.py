@@ -298,3 +298,91 @@ def top_pickup_zones(trips: DataFrame, min_share: float = 0.03) -> DataFrame:
 def distinct_rows(table: DataFrame) -> DataFrame:
     """One row per distinct row, every column compared exactly."""
     return table.dropDuplicates()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each report returns; the tests compare the reports with it.
+
+HOURLY_TRIP_COUNTS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', tpep_pickup_datetime)) AS pickup_hour,
+       count(*) AS trips, sum(passenger_count) AS passengers, sum(total_amount) AS total_amount
+FROM loaded_trips GROUP BY 1
+"""
+
+DAILY_VENDOR_REVENUE_SQL = """
+SELECT CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) AS pickup_date, VendorID,
+       count(*) AS trips, sum(fare_amount) AS fare, sum(tip_amount) AS tips, sum(total_amount) AS total
+FROM loaded_trips GROUP BY 1, 2
+"""
+
+TOP_ZONE_PAIRS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, PULocationID, DOLocationID) AS INTEGER) AS rank,
+       PULocationID, DOLocationID, trips, avg_fare
+FROM (SELECT PULocationID, DOLocationID, count(*) AS trips, avg(fare_amount) AS avg_fare
+      FROM loaded_trips GROUP BY 1, 2)
+ORDER BY trips DESC, PULocationID, DOLocationID
+LIMIT 10
+"""
+
+HOURLY_DEMAND_BY_ZONE_SQL = """
+SELECT PULocationID, CAST(hour(timezone('UTC', tpep_pickup_datetime)) AS INTEGER) AS hour_of_day,
+       count(*) AS trips, avg(fare_amount) AS avg_fare
+FROM loaded_trips GROUP BY 1, 2
+"""
+
+TIP_RATE_BY_PAYMENT_TYPE_SQL = """
+SELECT payment_type, count(*) AS trips, sum(tip_amount) / sum(fare_amount) AS tip_rate,
+       avg(CASE WHEN tip_amount > 0 THEN 1.0 ELSE 0.0 END) AS tipped_share
+FROM loaded_trips WHERE fare_amount > 0 GROUP BY 1
+"""
+
+FARE_PER_MILE_BY_DISTANCE_BAND_SQL = """
+SELECT CASE WHEN trip_distance < 1 THEN '0-1' WHEN trip_distance < 2 THEN '1-2'
+            WHEN trip_distance < 5 THEN '2-5' WHEN trip_distance < 10 THEN '5-10' ELSE '10+' END AS band,
+       count(*) AS trips, avg(fare_amount / trip_distance) AS avg_fare_per_mile
+FROM loaded_trips WHERE trip_distance > 0 GROUP BY 1
+"""
+
+TRIP_DURATION_PERCENTILES_SQL = """
+WITH d AS (
+  SELECT VendorID, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 AS duration,
+         row_number() OVER (PARTITION BY VendorID ORDER BY epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) AS pos,
+         count(*) OVER (PARTITION BY VendorID) AS n
+  FROM loaded_trips)
+SELECT VendorID, max(n) AS trips,
+       max(CASE WHEN pos = ceil(0.5 * n) THEN duration END) AS p50_s,
+       max(CASE WHEN pos = ceil(0.9 * n) THEN duration END) AS p90_s
+FROM d GROUP BY 1
+"""
+
+TRIP_ANOMALY_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE fare_amount < 0) AS negative_fare,
+  count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+  count(*) FILTER (WHERE passenger_count = 0) AS zero_passengers,
+  count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+  count(*) FILTER (WHERE abs(total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+                                             + improvement_surcharge)) > 0.005) AS total_mismatch,
+  count(*) FILTER (WHERE tpep_pickup_datetime < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                      OR tpep_pickup_datetime >= TIMESTAMPTZ '2024-07-01 00:00:00+00') AS outside_span
+  FROM loaded_trips)
+SELECT 'negative_fare' AS rule, negative_fare AS rows, negative_fare / n AS share FROM t
+UNION ALL SELECT 'zero_distance', zero_distance, zero_distance / n FROM t
+UNION ALL SELECT 'zero_passengers', zero_passengers, zero_passengers / n FROM t
+UNION ALL SELECT 'dropoff_before_pickup', dropoff_before_pickup, dropoff_before_pickup / n FROM t
+UNION ALL SELECT 'total_mismatch', total_mismatch, total_mismatch / n FROM t
+UNION ALL SELECT 'outside_span', outside_span, outside_span / n FROM t
+"""
+
+_PROFILED = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+]
+LOADED_TRIPS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM loaded_trips"
+    for c in _PROFILED
+)
+
+DEDUPE_LOADED_TRIPS_SQL = "SELECT DISTINCT * FROM loaded_trips"

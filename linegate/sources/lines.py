@@ -39,11 +39,16 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
 
 
-def require_files(df: DataFrame, path) -> None:
-    # A pattern that matches nothing already fails in the reader; an existing
-    # but empty folder reads as zero rows, so check the listing in that case.
-    if df.limit(1).count() == 0 and not df.inputFiles():
+def require_files(df: DataFrame, path) -> int:
+    """Number of input files; fails when there is none.
+
+    A pattern that matches nothing already fails in the reader; an existing
+    but empty folder would read as zero rows, so the listing is checked.
+    """
+    count = len(df.inputFiles())
+    if count == 0:
         raise NoInputFilesError(f"no input file matches {path!r}")
+    return count
 
 
 def clean_line(value: F.Column) -> F.Column:
@@ -83,29 +88,35 @@ def first_line_ids(numbered: DataFrame) -> DataFrame:
     """The number of the first line of each file (one row per non-empty file).
 
     Only the split that starts at byte 0 holds a file's first line, and within
-    a split lines are numbered in file order.
+    a split lines are numbered in file order. The split test sits inside the
+    aggregate rather than in a filter: a filter on the split start would be
+    pushed into the scan, prune splits and so renumber the lines.
     """
-    return (
-        numbered.where(F.col(_BLOCK_START) == 0)
-        .groupBy(FILE_PATH)
-        .agg(F.min(LINE_ID).alias(LINE_ID))
-        .select(LINE_ID)
-    )
+    first = F.when(F.col(_BLOCK_START) == 0, F.col(LINE_ID))
+    return numbered.groupBy(FILE_PATH).agg(F.min(first).alias(LINE_ID)).where(F.col(LINE_ID).isNotNull()).select(LINE_ID)
+
 
+def drop_lines(numbered: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
+    """Remove the rows whose number is in ``ids``.
 
-def drop_lines(numbered: DataFrame, ids: DataFrame, id_count: int) -> DataFrame:
-    """Remove the rows whose number is in ``ids``; broadcast when the set is small."""
-    side = F.broadcast(ids) if id_count <= MAX_BROADCAST_FILES else ids
+    ``max_ids`` bounds the size of ``ids`` (it has at most one row per input
+    file): within ``MAX_BROADCAST_FILES`` the ids are broadcast and the lines
+    never shuffle; beyond it Spark joins them with a shuffle.
+    """
+    side = F.broadcast(ids) if max_ids <= MAX_BROADCAST_FILES else ids
     return numbered.join(side, LINE_ID, "left_anti")
 
 
 def read_lines_skip_header(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:
-    """Lines of every matching file without the first line of each file."""
+    """Lines of every matching file without the first line of each file.
+
+    The file ids are not cached: Spark's cache matches plans by their logical
+    form, and the numbers depend on how the scan is split into tasks, so a
+    cached set could come from a differently split earlier scan.
+    """
     df = scan_text(spark, path)
-    require_files(df, path)
+    files = require_files(df, path)
     numbered = numbered_lines(df)
-    ids = first_line_ids(numbered).persist()
-    count = ids.count()
-    data = drop_lines(numbered, ids, count)
+    data = drop_lines(numbered, first_line_ids(numbered), files)
     cols = [VALUE, FILE_PATH] if with_file else [VALUE]
     return data.select(*cols)

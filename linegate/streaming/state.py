@@ -97,3 +97,30 @@ def start_trip_window_counts(
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
+
+
+# Reference SQL (DuckDB): the final result of each stream over the whole table.
+
+NOTICE_DEDUP_SQL = "SELECT DISTINCT * FROM object_notices"
+
+TRIP_COUNTS_STREAM_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', tpep_pickup_datetime)) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, timezone('UTC', tpep_pickup_datetime)) + INTERVAL 15 MINUTE AS window_end,
+       count(*) AS trips, sum(total_amount) AS revenue
+FROM loaded_trips GROUP BY 1, 2
+"""
+
+OBJECT_STATE_FROM_NOTICES_SQL = """
+WITH gens AS (
+  SELECT bucket, object_name, generation,
+         bool_or(event_type = 'OBJECT_FINALIZE') AS finalized,
+         bool_or(event_type = 'OBJECT_DELETE') AS deleted
+  FROM object_notices GROUP BY 1, 2, 3)
+SELECT g.bucket, g.object_name,
+       coalesce(max(g.generation) FILTER (WHERE finalized AND NOT deleted), max(g.generation)) AS generation,
+       CASE WHEN bool_or(finalized AND NOT deleted) THEN 'live' ELSE 'deleted' END AS state,
+       max(n.last_event_time) AS last_event_time
+FROM gens g JOIN (SELECT bucket, object_name, max(event_time) AS last_event_time
+                  FROM object_notices GROUP BY 1, 2) n USING (bucket, object_name)
+GROUP BY 1, 2
+"""
