@@ -35,6 +35,40 @@ def timestamp_parts(text: Column) -> Column:
     )
 
 
+def canonical_timestamp_parts(text: Column) -> Column:
+    """``timestamp_parts`` of text already known to be ``YYYY-MM-DD HH:MM:SS``, by position."""
+    return F.array(
+        F.substring(text, 1, 4),
+        F.substring(text, 6, 2),
+        F.substring(text, 9, 2),
+        F.substring(text, 12, 2),
+        F.substring(text, 15, 2),
+        F.substring(text, 18, 2),
+        F.lit(""),
+        F.lit(""),
+    )
+
+
+def _days_from_civil(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date, by integer arithmetic."""
+    y = (year - F.when(month <= 2, 1).otherwise(0)).cast("bigint")
+    era = F.floor(y / 400)
+    year_of_era = y - era * 400
+    shifted_month = F.when(month > 2, month - 3).otherwise(month + 9)
+    day_of_year = F.floor((153 * shifted_month + 2) / 5) + day - 1
+    day_of_era = year_of_era * 365 + F.floor(year_of_era / 4) - F.floor(year_of_era / 100) + day_of_year
+    return era * 146097 + day_of_era - 719468
+
+
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
 def timestamp_from_parts(parts: Column) -> Column:
     """TIMESTAMP from ``timestamp_parts``; NULL when the parts are not a real instant.
 
@@ -60,21 +94,19 @@ def timestamp_from_parts(parts: Column) -> Column:
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = sign * (zone_hours * 60 + zone_minutes)
 
-    month_ok = (month >= 1) & (month <= 12)
-    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    epoch_day = F.unix_date(first_of_month).cast("bigint") + day - 1
     seconds_of_day = (hour * 60 + minute) * 60 + second
     micros = (
-        epoch_day * MICROS_PER_DAY
+        _days_from_civil(year, month, day) * MICROS_PER_DAY
         + seconds_of_day.cast("bigint") * MICROS_PER_SECOND
         + F.rpad(part(6), 6, "0").cast("bigint")
         - offset_minutes.cast("bigint") * 60 * MICROS_PER_SECOND
     )
     valid = (
         parts.isNotNull()
-        & month_ok
-        & day_ok
+        & (month >= 1)
+        & (month <= 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
         & (hour <= 23)
         & (minute <= 59)
         & (second <= 59)

@@ -34,6 +34,23 @@ ERROR_KIND = "error_kind"
 ERROR_COLUMN = "error_column"
 
 
+# Field shapes of a plain line: for these the general rules give exactly the
+# value a plain cast gives, so a line made only of them (one regular
+# expression per line) skips the per-field checks.
+_PLAIN_FIELD = {
+    INTEGER: r"[0-9]{1,18}",
+    FLOAT: r"-?[0-9]{1,15}(?:\.[0-9]{1,15})?",
+    TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+}
+_PLAIN_TEXT = r'[^,"\r]*'
+
+
+def plain_line_pattern(schema: LineSchema) -> str:
+    """Whole-line pattern of plain lines: plain fields, no quote, no CR, any surplus fields."""
+    fields = [_PLAIN_FIELD.get(kind, _PLAIN_TEXT) for _, kind in schema.columns]
+    return r"\A" + ",".join(fields) + r'(?:,[^"\r]*)?\z'
+
+
 def _text(i: int) -> str:
     return f"_text_{i}"
 
@@ -63,7 +80,8 @@ def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: Line
         | csv_fields.has_cr_outside_quotes(F.col("_body"))
         | csv_fields.has_oversized_field(F.col("_body"), F.col("_tokens"))
     )
-    return step.select(*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv"))
+    plain = (F.length(RAW_LINE) <= csv_fields.FIELD_LIMIT) & F.col(RAW_LINE).rlike(plain_line_pattern(schema))
+    return step.select(*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv"), plain.alias("_plain"))
 
 
 def _number_ok(kind: str, text: Column) -> Column:
@@ -101,22 +119,35 @@ def parse_lines(
     numeric = [(i, n, k) for i, (n, k) in enumerate(schema.columns) if k in (INTEGER, FLOAT)]
     times = [i for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
     time_texts = [_text(i) for i in times]
+    plain = F.col("_plain")
     checks = tok.select(
         *keep,
         RAW_LINE,
         "_bad_csv",
+        "_plain",
         *[_text(i) for i in range(len(schema.columns))],
-        *[_number_ok(k, F.col(_text(i))).alias(_ok(i)) for i, _, k in numeric],
-        *[numbers.clean_number_text(F.col(_text(i))).alias(_clean(i)) for i, _, _ in numeric],
-        *[timestamps.timestamp_parts(F.col(_text(i))).alias(_parts(i)) for i in times],
+        *[F.when(plain, F.lit(True)).otherwise(_number_ok(k, F.col(_text(i)))).alias(_ok(i)) for i, _, k in numeric],
+        *[
+            F.when(plain, F.col(_text(i))).otherwise(numbers.clean_number_text(F.col(_text(i)))).alias(_clean(i))
+            for i, _, _ in numeric
+        ],
+        *[
+            F.when(plain, timestamps.canonical_timestamp_parts(F.col(_text(i))))
+            .otherwise(timestamps.timestamp_parts(F.col(_text(i))))
+            .alias(_parts(i))
+            for i in times
+        ],
     )
 
     typed_cols = []
     for i, (name, kind) in enumerate(schema.columns):
+        clean = F.col(_clean(i))
         if kind == INTEGER:
-            typed_cols.append(F.when(F.col(_ok(i)), numbers.integer_of_clean(F.col(_clean(i)))).alias(name))
+            value = F.when(plain, clean.cast("bigint")).otherwise(numbers.integer_of_clean(clean))
+            typed_cols.append(F.when(F.col(_ok(i)), value).alias(name))
         elif kind == FLOAT:
-            typed_cols.append(F.when(F.col(_ok(i)), numbers.float_of_clean(F.col(_clean(i)))).alias(name))
+            value = F.when(plain, clean.cast("double")).otherwise(numbers.float_of_clean(clean))
+            typed_cols.append(F.when(F.col(_ok(i)), value).alias(name))
         elif kind == TIMESTAMP:
             typed_cols.append(timestamps.timestamp_from_parts(F.col(_parts(i))).alias(name))
         else:
