@@ -52,6 +52,8 @@ class UnloadableRowsError(RuntimeError):
 class IngestResult:
     valid_table: str
     invalid_table: str
+    valid_rows: int = 0
+    invalid_rows: int = 0
 
 
 def classify_data_lines(
@@ -122,9 +124,13 @@ def ingest_lines(
         append_table(classify.loadable_rows(data, schema, keep=extra), valid_table)
         rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
         append_table(rejects, invalid_table)
+        counts = data.agg(
+            F.count_if(F.col(classify.ERROR_KIND).isNull()).alias("valid"),
+            F.count_if(F.col(classify.ERROR_KIND).isin(*reject_kinds)).alias("invalid"),
+        ).first()
     finally:
         slim.unpersist()
-    return IngestResult(valid_table, invalid_table)
+    return IngestResult(valid_table, invalid_table, int(counts["valid"]), int(counts["invalid"]))
 
 
 def ingest_csv(
