@@ -35,18 +35,13 @@ def timestamp_parts(text: Column) -> Column:
     )
 
 
-def canonical_timestamp_parts(text: Column) -> Column:
-    """``timestamp_parts`` of text already known to be ``YYYY-MM-DD HH:MM:SS``, by position."""
-    return F.array(
-        F.substring(text, 1, 4),
-        F.substring(text, 6, 2),
-        F.substring(text, 9, 2),
-        F.substring(text, 12, 2),
-        F.substring(text, 15, 2),
-        F.substring(text, 18, 2),
-        F.lit(""),
-        F.lit(""),
-    )
+def canonical_timestamp(text: Column) -> Column:
+    """TIMESTAMP of text already known to be ``YYYY-MM-DD HH:MM:SS``, read as UTC.
+
+    The zone is spelled out before parsing, so the session time zone plays no
+    part; Spark's strict resolver gives NULL for an impossible date or time.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
 
 
 def _days_from_civil(year: Column, month: Column, day: Column) -> Column:

@@ -139,7 +139,7 @@ def text_object_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rejects = read_table(spark, tables_dir, "rejected_lines")
+    rejects = classify.spread_for_parsing(read_table(spark, tables_dir, "rejected_lines"))
     return classify.diagnose_lines(rejects, line_col="raw_line")
 
 

@@ -84,6 +84,20 @@ def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: Line
     return step.select(*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv"), plain.alias("_plain"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the source has fewer splits than cores.
+
+    Parsing is CPU-bound, so a source read in a handful of splits (a small
+    table, one large row group) would leave cores idle; at scale the source
+    has many splits and this is a no-op. Only use it where line order and
+    scan positions no longer matter.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _number_ok(kind: str, text: Column) -> Column:
     return numbers.is_integer_text(text) if kind == INTEGER else numbers.is_float_text(text)
 
@@ -131,12 +145,7 @@ def parse_lines(
             F.when(plain, F.col(_text(i))).otherwise(numbers.clean_number_text(F.col(_text(i)))).alias(_clean(i))
             for i, _, _ in numeric
         ],
-        *[
-            F.when(plain, timestamps.canonical_timestamp_parts(F.col(_text(i))))
-            .otherwise(timestamps.timestamp_parts(F.col(_text(i))))
-            .alias(_parts(i))
-            for i in times
-        ],
+        *[F.when(~plain, timestamps.timestamp_parts(F.col(_text(i)))).alias(_parts(i)) for i in times],
     )
 
     typed_cols = []
@@ -149,7 +158,11 @@ def parse_lines(
             value = F.when(plain, clean.cast("double")).otherwise(numbers.float_of_clean(clean))
             typed_cols.append(F.when(F.col(_ok(i)), value).alias(name))
         elif kind == TIMESTAMP:
-            typed_cols.append(timestamps.timestamp_from_parts(F.col(_parts(i))).alias(name))
+            typed_cols.append(
+                F.when(plain, timestamps.canonical_timestamp(F.col(_text(i))))
+                .otherwise(timestamps.timestamp_from_parts(F.col(_parts(i))))
+                .alias(name)
+            )
         else:
             typed_cols.append(F.col(_text(i)).alias(name))
     typed = checks.select(

@@ -31,7 +31,8 @@ def data_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def classified_data_lines(lines: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "line") -> DataFrame:
     """Every data line parsed and classified, keeping object_name and line_no."""
-    return classify.parse_lines(data_lines(lines, line_col), schema, "value", keep=[OBJECT, LINE_NO])
+    spread = classify.spread_for_parsing(data_lines(lines, line_col))
+    return classify.parse_lines(spread, schema, "value", keep=[OBJECT, LINE_NO])
 
 
 def object_outcomes(lines: DataFrame, objects: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
