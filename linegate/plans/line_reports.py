@@ -78,6 +78,30 @@ def reject_counts_by_kind(lines: DataFrame, schema: LineSchema = TAXI_TRIPS) ->
     )
 
 
+def reject_kinds_by_bucket(lines: DataFrame, objects: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
+    """Rejected data lines per landing bucket and failure kind, with their share of the bucket's data lines.
+
+    Shows which feed produces which fault. Counts are combined map-side per
+    (object, kind) before the small per-object listing is joined in.
+    """
+    parsed = classified_data_lines(lines, schema)
+    per_object = parsed.groupBy(OBJECT, classify.ERROR_KIND).agg(F.count(F.lit(1)).alias("_n"))
+    with_bucket = per_object.join(objects.select(OBJECT, "bucket"), OBJECT)
+    per_bucket = with_bucket.groupBy("bucket", classify.ERROR_KIND).agg(F.sum("_n").alias("_n"))
+    totals = per_bucket.groupBy("bucket").agg(F.sum("_n").alias("_all"))
+    return (
+        per_bucket.where(F.col(classify.ERROR_KIND).isNotNull())
+        .join(totals, "bucket")
+        .select(
+            "bucket",
+            classify.ERROR_KIND,
+            F.col("_n").cast("bigint").alias("rejected_lines"),
+            F.col("_all").cast("bigint").alias("data_lines"),
+            (F.col("_n") / F.col("_all")).alias("share"),
+        )
+    )
+
+
 def reject_rate_by_bucket_day(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
     """Reject rate per landing bucket and UTC upload date (NULL when no data line)."""
     joined = outcomes.join(objects.select(OBJECT, "uploaded_at"), OBJECT)
