@@ -59,19 +59,28 @@ def _ok(i: int) -> str:
     return f"_ok_{i}"
 
 
-def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: LineSchema) -> DataFrame:
+# Built expressions only name columns, so each plan's projections are built
+# once per (schema, columns, Spark application) and reused: building them
+# anew costs thousands of calls into the JVM, seconds per query.
+_PROJECTIONS: dict[tuple, list[list]] = {}
+
+
+def _projections(lines: DataFrame, plan: str, schema: LineSchema, line_col: str, keep: Sequence[str], build):
+    key = (plan, schema, line_col, tuple(keep), lines.sparkSession.sparkContext.applicationId)
+    if key not in _PROJECTIONS:
+        _PROJECTIONS[key] = build(schema, line_col, list(keep))
+    return _PROJECTIONS[key]
+
+
+def _apply(lines: DataFrame, projections: list[list]) -> DataFrame:
+    out = lines
+    for cols in projections:
+        out = out.select(*cols)
+    return out
+
+
+def _tokenize_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
     """raw_line plus one text column per schema column (NULL when absent)."""
-    keep_cols = [F.col(c) for c in keep]
-    step = lines.select(*keep_cols, F.col(line_col).alias(RAW_LINE))
-    step = step.select(*keep, RAW_LINE, csv_fields.line_body(F.col(RAW_LINE)).alias("_body"))
-    step = step.select(
-        *keep,
-        RAW_LINE,
-        "_body",
-        F.when(F.col("_body") == "", F.array().cast("array<string>"))
-        .otherwise(csv_fields.raw_tokens(F.col("_body")))
-        .alias("_tokens"),
-    )
     fields = [
         csv_fields.field_value(F.get(F.col("_tokens"), i)).alias(_text(i)) for i in range(len(schema.columns))
     ]
@@ -80,8 +89,21 @@ def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: Line
         | csv_fields.has_cr_outside_quotes(F.col("_body"))
         | csv_fields.has_oversized_field(F.col("_body"), F.col("_tokens"))
     )
-    plain = (F.length(RAW_LINE) <= csv_fields.FIELD_LIMIT) & F.col(RAW_LINE).rlike(plain_line_pattern(schema))
-    return step.select(*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv"), plain.alias("_plain"))
+    tokens = (
+        F.when(F.col("_body") == "", F.array().cast("array<string>"))
+        .otherwise(csv_fields.raw_tokens(F.col("_body")))
+        .alias("_tokens")
+    )
+    return [
+        [*[F.col(c) for c in keep], F.col(line_col).alias(RAW_LINE)],
+        [*keep, RAW_LINE, csv_fields.line_body(F.col(RAW_LINE)).alias("_body")],
+        [*keep, RAW_LINE, "_body", tokens],
+        [*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv")],
+    ]
+
+
+def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: LineSchema) -> DataFrame:
+    return _apply(lines, _projections(lines, "tokenize", schema, line_col, keep, _tokenize_projections))
 
 
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
@@ -110,6 +132,13 @@ def _parts(i: int) -> str:
     return f"_parts_{i}"
 
 
+def is_plain_line(line: Column, schema: LineSchema = TAXI_TRIPS) -> Column:
+    """True for lines that take the plain branch (never NULL)."""
+    return F.coalesce(
+        (F.length(line) <= csv_fields.FIELD_LIMIT) & line.rlike(plain_line_pattern(schema)), F.lit(False)
+    )
+
+
 def parse_lines(
     lines: DataFrame,
     schema: LineSchema = TAXI_TRIPS,
@@ -122,57 +151,114 @@ def parse_lines(
     one typed column per schema column (timestamps as TIMESTAMP, NULL when
     unloadable) and ``_text_<i>`` text columns for the timestamp columns.
 
+    Lines are routed by one regular expression: plain lines (digit-only
+    integers, plain decimals, ``YYYY-MM-DD HH:MM:SS`` times, no quote or CR)
+    go through a small plan of plain casts; every other line goes through the
+    general plan with all the checks. Both plans give identical results on
+    plain lines; keeping the general code out of the plain lines' plan keeps
+    the generated code small and fast. Each line is parsed once: the two
+    branches read the input with complementary filters and are unioned.
+    """
+    plain = is_plain_line(F.col(line_col), schema)
+    fast = _parse_plain(lines.where(plain), schema, line_col, list(keep))
+    general = _parse_general(lines.where(~plain), schema, line_col, list(keep))
+    return fast.unionByName(general)
+
+
+def _parse_plain(lines: DataFrame, schema: LineSchema, line_col: str, keep: list[str]) -> DataFrame:
+    """Parse of lines known to be plain: fields by position, plain casts."""
+    return _apply(lines, _projections(lines, "plain", schema, line_col, keep, _plain_projections))
+
+
+def _plain_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
+    fields = F.split(F.col(line_col), ",")
+    split = [*[F.col(c) for c in keep], F.col(line_col).alias(RAW_LINE), fields.alias("_fields")]
+    cols, time_texts = [], []
+    for i, (name, kind) in enumerate(schema.columns):
+        text = F.get(F.col("_fields"), i)
+        if kind == INTEGER:
+            cols.append(text.cast("bigint").alias(name))
+        elif kind == FLOAT:
+            cols.append(text.cast("double").alias(name))
+        elif kind == TIMESTAMP:
+            cols.append(timestamps.canonical_timestamp(text).alias(name))
+            time_texts.append(text.alias(_text(i)))
+        else:
+            cols.append(text.alias(name))
+    typed = [*keep, RAW_LINE, *cols, *time_texts]
+    # On plain lines only a timestamp can fail (an impossible date or time).
+    times = [n for n, k in schema.columns if k == TIMESTAMP]
+    kind = column = None
+    for name in times:
+        cond = F.col(name).isNull()
+        kind = F.when(cond, F.lit("bad_timestamp")) if kind is None else kind.when(cond, F.lit("bad_timestamp"))
+        column = F.when(cond, F.lit(name)) if column is None else column.when(cond, F.lit(name))
+    kind = F.lit(None).cast("string") if kind is None else kind
+    column = F.lit(None).cast("string") if column is None else column
+    time_text_names = [_text(i) for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
+    final = [
+        F.inline(
+            F.array(
+                F.struct(
+                    *[F.col(c) for c in keep],
+                    F.col(RAW_LINE),
+                    kind.alias(ERROR_KIND),
+                    column.alias(ERROR_COLUMN),
+                    *[F.col(n) for n in schema.names],
+                    *[F.col(t) for t in time_text_names],
+                )
+            )
+        )
+    ]
+    return [split, typed, final]
+
+
+def _parse_general(lines: DataFrame, schema: LineSchema, line_col: str, keep: list[str]) -> DataFrame:
+    """Parse of any line with every check.
+
     Work is laid out in projections (tokens, field texts, cleaned numbers and
     timestamp parts, typed values, error) so that every regular expression
     runs once per field; Spark keeps them as separate steps of one code-
     generated stage.
     """
-    keep = list(keep)
-    tok = _tokenize(lines, line_col, keep, schema)
+    return _apply(lines, _projections(lines, "general", schema, line_col, keep, _general_projections))
+
+
+def _general_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
+    projections = _tokenize_projections(schema, line_col, keep)
 
     numeric = [(i, n, k) for i, (n, k) in enumerate(schema.columns) if k in (INTEGER, FLOAT)]
     times = [i for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
     time_texts = [_text(i) for i in times]
-    plain = F.col("_plain")
-    checks = tok.select(
+    projections.append([
         *keep,
         RAW_LINE,
         "_bad_csv",
-        "_plain",
         *[_text(i) for i in range(len(schema.columns))],
-        *[F.when(plain, F.lit(True)).otherwise(_number_ok(k, F.col(_text(i)))).alias(_ok(i)) for i, _, k in numeric],
-        *[
-            F.when(plain, F.col(_text(i))).otherwise(numbers.clean_number_text(F.col(_text(i)))).alias(_clean(i))
-            for i, _, _ in numeric
-        ],
-        *[F.when(~plain, timestamps.timestamp_parts(F.col(_text(i)))).alias(_parts(i)) for i in times],
-    )
+        *[_number_ok(k, F.col(_text(i))).alias(_ok(i)) for i, _, k in numeric],
+        *[numbers.clean_number_text(F.col(_text(i))).alias(_clean(i)) for i, _, _ in numeric],
+        *[timestamps.timestamp_parts(F.col(_text(i))).alias(_parts(i)) for i in times],
+    ])
 
     typed_cols = []
     for i, (name, kind) in enumerate(schema.columns):
         clean = F.col(_clean(i))
         if kind == INTEGER:
-            value = F.when(plain, clean.cast("bigint")).otherwise(numbers.integer_of_clean(clean))
-            typed_cols.append(F.when(F.col(_ok(i)), value).alias(name))
+            typed_cols.append(F.when(F.col(_ok(i)), numbers.integer_of_clean(clean)).alias(name))
         elif kind == FLOAT:
-            value = F.when(plain, clean.cast("double")).otherwise(numbers.float_of_clean(clean))
-            typed_cols.append(F.when(F.col(_ok(i)), value).alias(name))
+            typed_cols.append(F.when(F.col(_ok(i)), numbers.float_of_clean(clean)).alias(name))
         elif kind == TIMESTAMP:
-            typed_cols.append(
-                F.when(plain, timestamps.canonical_timestamp(F.col(_text(i))))
-                .otherwise(timestamps.timestamp_from_parts(F.col(_parts(i))))
-                .alias(name)
-            )
+            typed_cols.append(timestamps.timestamp_from_parts(F.col(_parts(i))).alias(name))
         else:
             typed_cols.append(F.col(_text(i)).alias(name))
-    typed = checks.select(
+    projections.append([
         *keep,
         RAW_LINE,
         "_bad_csv",
         *time_texts,
         *[_ok(i) for i, _, _ in numeric],
         *typed_cols,
-    )
+    ])
 
     # Ordered failure tests: (condition, kind, column name or None).
     tests: list[tuple[Column, str, str | None]] = [
@@ -196,10 +282,8 @@ def parse_lines(
         code = F.when(cond, F.lit(n)) if code is None else code.when(cond, F.lit(n))
     kinds = F.array(*[F.lit(kind) for _, kind, _ in tests])
     columns = F.array(*[F.lit(col).cast("string") for _, _, col in tests])
-    coded = typed.select(
-        *keep, RAW_LINE, *[F.col(n) for n in schema.names], *time_texts, code.alias("_error")
-    )
-    out = coded.select(
+    projections.append([*keep, RAW_LINE, *[F.col(n) for n in schema.names], *time_texts, code.alias("_error")])
+    projections.append([
         F.inline(
             F.array(
                 F.struct(
@@ -212,8 +296,8 @@ def parse_lines(
                 )
             )
         )
-    )
-    return out
+    ])
+    return projections
 
 
 def split_fields(
