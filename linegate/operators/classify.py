@@ -106,20 +106,6 @@ def _tokenize(lines: DataFrame, line_col: str, keep: Sequence[str], schema: Line
     return _apply(lines, _projections(lines, "tokenize", schema, line_col, keep, _tokenize_projections))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the source has fewer splits than cores.
-
-    Parsing is CPU-bound, so a source read in a handful of splits (a small
-    table, one large row group) would leave cores idle; at scale the source
-    has many splits and this is a no-op. Only use it where line order and
-    scan positions no longer matter.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def _number_ok(kind: str, text: Column) -> Column:
     return numbers.is_integer_text(text) if kind == INTEGER else numbers.is_float_text(text)
 
