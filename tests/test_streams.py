@@ -99,3 +99,33 @@ def test_reject_kinds_by_bucket_adds_up(spark, tables):
     rejected = sum(r.parser_rejects + r.unloadable for r in summary)
     assert sum(r.rejected_lines for r in rows) == rejected
     assert all(0 < r.share <= 1 for r in rows)
+
+
+def test_payload_parse_matches_python_json(spark, data_root):
+    import json
+
+    from linegate.plans import landing_reports
+
+    for scale in ["sf0.01", "odd"]:
+        notices = spark.read.parquet(f"{data_root}/{scale}/object_notices.parquet")
+        parsed = landing_reports.parse_payloads(notices).selectExpr("*", "unix_micros(time_created) AS micros")
+        got = {r.message_id: r for r in parsed.collect()}
+        raw = {r.message_id: r.payload for r in notices.select("message_id", "payload").collect()}
+        assert set(got) == set(raw)
+        for mid, payload in raw.items():
+            try:
+                obj = json.loads(payload)
+            except (ValueError, TypeError):
+                obj = None
+            row = got[mid]
+            assert row.payload_ok == isinstance(obj, dict), payload
+            if isinstance(obj, dict):
+                assert row.size == (int(obj["size"]) if obj.get("size") is not None else None)
+                assert row.content_type == obj.get("contentType")
+                assert row.payload_generation == (int(obj["generation"]) if obj.get("generation") is not None else None)
+                if obj.get("timeCreated"):
+                    text = obj["timeCreated"].replace("Z", "+00:00")
+                    want = dt.datetime.fromisoformat(text).astimezone(dt.timezone.utc)
+                    assert row.micros == int(want.timestamp()) * 1_000_000 + want.microsecond
+            else:
+                assert (row.size, row.content_type, row.time_created, row.payload_generation) == (None,) * 4
