@@ -222,7 +222,7 @@ def announced_objects(notices: DataFrame, objects: DataFrame, kind: str = "trip_
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Result SQL (DuckDB, tables registered as views under their names).
 
 BUCKET_UPLOAD_GAPS_SQL = """
 SELECT bucket, count(*) AS objects, min(uploaded_at) AS first_upload, max(uploaded_at) AS last_upload,

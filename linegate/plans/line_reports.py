@@ -215,7 +215,7 @@ def text_object_line_stats(lines: DataFrame, objects: DataFrame, text_col: str =
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Result SQL (DuckDB, tables registered as views under their names).
 
 HEADER_ANOMALIES_SQL = """
 WITH l AS (

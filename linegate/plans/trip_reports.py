@@ -300,7 +300,7 @@ def distinct_rows(table: DataFrame) -> DataFrame:
     return table.dropDuplicates()
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Result SQL (DuckDB, tables registered as views under their names) stating
 # what each report returns; the tests compare the reports with it.
 
 HOURLY_TRIP_COUNTS_SQL = """

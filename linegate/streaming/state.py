@@ -99,7 +99,7 @@ def start_trip_window_counts(
     return _start(writer, available_now)
 
 
-# Reference SQL (DuckDB): the final result of each stream over the whole table.
+# Result SQL (DuckDB): the final result of each stream over the whole table.
 
 NOTICE_DEDUP_SQL = "SELECT DISTINCT * FROM object_notices"
 

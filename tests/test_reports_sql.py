@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns what that SQL returns (DuckDB, sf0.01 tables)."""
+"""Every report with result SQL returns what that SQL returns (DuckDB over the sf0.01 and odd tables)."""
 
 import pytest
 from compare import assert_same
