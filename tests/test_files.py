@@ -171,3 +171,17 @@ def test_stream_restart_and_replay_add_no_duplicates(spark, workdir):
     )
     ingest_stream.ingest_batch_writer(valid, invalid)(batch, 1)
     assert spark.table(valid).count() == 2 and spark.table(invalid).count() == 1
+
+
+def test_double_text_is_plain_and_exact(spark):
+    import random
+
+    from linegate.plans.copy import csv_field_text
+    from linegate.schemas import FLOAT
+
+    random.seed(7)
+    values = [3.0, 15.5, -0.3, 1e7, 1e-5, -2.5e12, 0.0] + [10 ** random.uniform(-20, 20) for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    texts = [r[0] for r in df.select(csv_field_text(F.col("d"), FLOAT)).collect()]
+    assert texts[:3] == ["3.0", "15.5", "-0.3"]
+    assert all(float(t) == v and "." in t and "E" not in t for t, v in zip(texts, values))
