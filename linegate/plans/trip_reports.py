@@ -227,16 +227,31 @@ def nearest_rank_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(p * n).
 
-    Rows are first counted per (group, value), so the ordered window per group
-    holds distinct values with their counts, not rows.
+    Rows are first counted per (group, value). The running counts are then a
+    distributed prefix sum: the distinct pairs are range-partitioned by
+    (group, value), so each task holds one ordered slice; each slice's total
+    per group gives the slice's offset (a table of one row per task and
+    group, broadcast back); ordered windows run only within a slice. No task
+    ever holds a whole group, however hot.
     """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy(value)
-    ranked = counts.select(
+    ranged = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
+    slice_totals = ranged.groupBy("_slice", group).agg(F.sum("_n").alias("_in_slice"))
+    by_slice = Window.partitionBy(group).orderBy("_slice")
+    offsets = slice_totals.select(
+        "_slice",
+        group,
+        F.coalesce(
+            F.sum("_in_slice").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.sum("_in_slice").over(Window.partitionBy(group)).alias("_total"),
+    )
+    within = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(F.broadcast(offsets), ["_slice", group]).select(
         group,
         value,
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
-        F.sum("_n").over(Window.partitionBy(group)).alias("_total"),
+        (F.col("_before") + F.sum("_n").over(within)).alias("_upto"),
+        "_total",
     )
     aggs = [F.max("_total").alias("trips")]
     for name, p in percentiles.items():
