@@ -110,6 +110,10 @@ def reject_kinds_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_reports.reject_kinds_by_bucket(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
 
 
+def reject_kind_trend_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_reports.reject_kind_trend_by_week(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
+
+
 def reject_rate_by_bucket_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = _objects(spark, tables_dir, "trip_csv")
     outcomes = line_reports.object_outcomes(_trip_lines(spark, tables_dir), objects)

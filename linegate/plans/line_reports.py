@@ -101,6 +101,32 @@ def reject_kinds_by_bucket(lines: DataFrame, objects: DataFrame, schema: LineSch
     )
 
 
+def reject_kind_trend_by_week(lines: DataFrame, objects: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
+    """Weekly share of each failure kind per landing bucket, by UTC upload week (Monday start).
+
+    A kind whose share climbs in one bucket points at a feed whose format is
+    drifting. Counts are combined per object first, then per (bucket, week).
+    """
+    parsed = classified_data_lines(lines, schema)
+    per_object = parsed.groupBy(OBJECT, classify.ERROR_KIND).agg(F.count(F.lit(1)).alias("_n"))
+    week = F.trunc(utc_date(F.col("uploaded_at")), "week")
+    tagged = per_object.join(objects.select(OBJECT, "bucket", week.alias("upload_week")), OBJECT)
+    per_week = tagged.groupBy("bucket", "upload_week", classify.ERROR_KIND).agg(F.sum("_n").alias("_n"))
+    totals = per_week.groupBy("bucket", "upload_week").agg(F.sum("_n").alias("_all"))
+    return (
+        per_week.where(F.col(classify.ERROR_KIND).isNotNull())
+        .join(totals, ["bucket", "upload_week"])
+        .select(
+            "bucket",
+            "upload_week",
+            classify.ERROR_KIND,
+            F.col("_n").cast("bigint").alias("rejected_lines"),
+            F.col("_all").cast("bigint").alias("data_lines"),
+            (F.col("_n") / F.col("_all")).alias("share"),
+        )
+    )
+
+
 def reject_rate_by_bucket_day(outcomes: DataFrame, objects: DataFrame) -> DataFrame:
     """Reject rate per landing bucket and UTC upload date (NULL when no data line)."""
     joined = outcomes.join(objects.select(OBJECT, "uploaded_at"), OBJECT)

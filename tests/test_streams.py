@@ -129,3 +129,26 @@ def test_payload_parse_matches_python_json(spark, data_root):
                     assert row.micros == int(want.timestamp()) * 1_000_000 + want.microsecond
             else:
                 assert (row.size, row.content_type, row.time_created, row.payload_generation) == (None,) * 4
+
+
+def test_reject_kind_trend_by_week(spark, tables):
+    import datetime as dt
+
+    from linegate import jobs
+
+    rows = jobs.reject_kind_trend_by_week(spark, tables).collect()
+    by_bucket = {}
+    for r in jobs.reject_kinds_by_bucket(spark, tables).collect():
+        by_bucket[(r.bucket, r.error_kind)] = r.rejected_lines
+    weekly = {}
+    for r in rows:
+        assert r.upload_week.weekday() == 0 and isinstance(r.upload_week, dt.date)
+        weekly[(r.bucket, r.error_kind)] = weekly.get((r.bucket, r.error_kind), 0) + r.rejected_lines
+    assert weekly == by_bucket
+    objects = spark.read.parquet(f"{tables}/landing_objects.parquet").where("kind = 'trip_csv'")
+    weeks = {
+        (r.bucket, (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r.m)).date())
+        for r in objects.selectExpr("bucket", "unix_micros(uploaded_at) AS m").collect()
+    }
+    starts = {(b, d - dt.timedelta(days=d.weekday())) for b, d in weeks}
+    assert {(r.bucket, r.upload_week) for r in rows} <= starts
