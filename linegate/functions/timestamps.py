@@ -121,10 +121,6 @@ def with_timestamp(df, text_col: str, out_col: str):
     )
 
 
-def utc_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def utc_hour_start(ts: Column) -> Column:
     """The instant truncated to the start of its UTC hour."""
     m = F.unix_micros(ts)

@@ -310,11 +310,6 @@ def top_pickup_zones(trips: DataFrame, min_share: float = 0.03) -> DataFrame:
     )
 
 
-def distinct_rows(table: DataFrame) -> DataFrame:
-    """One row per distinct row, every column compared exactly."""
-    return table.dropDuplicates()
-
-
 # Result SQL (DuckDB, tables registered as views under their names) stating
 # what each report returns; the tests compare the reports with it.
 
