@@ -185,3 +185,17 @@ def test_double_text_is_plain_and_exact(spark):
     texts = [r[0] for r in df.select(csv_field_text(F.col("d"), FLOAT)).collect()]
     assert texts[:3] == ["3.0", "15.5", "-0.3"]
     assert all(float(t) == v and "." in t and "E" not in t for t, v in zip(texts, values))
+
+
+def test_ingest_objects_loads_only_the_named_objects(spark, workdir):
+    write(f"{workdir}/in/keep/a.csv", "\n".join([HEADER, trip(1), trip(2), "bad"]))
+    write(f"{workdir}/in/skip/b.csv", "\n".join([HEADER, trip(3)]))
+    write(f"{workdir}/in/keep/c.csv.gz", "\n".join([HEADER, trip(4)]), gz=True)
+    chosen = spark.createDataFrame([("keep/a.csv",), ("keep/c.csv.gz",), ("keep/a.csv",)], "object_name string")
+    valid, invalid = _names("objects")
+    ingest.ingest_objects(spark, f"{workdir}/in", chosen, valid, invalid,
+                          valid_location=f"{workdir}/valid", invalid_location=f"{workdir}/invalid")
+    rows = spark.table(valid).collect()
+    assert sorted(r.object_name for r in rows) == ["keep/a.csv", "keep/a.csv", "keep/c.csv.gz"]
+    assert spark.table(valid).columns[-1] == "object_name"
+    assert [r.raw_line for r in spark.table(invalid).collect()] == ["bad"]
