@@ -32,3 +32,24 @@ def test_first_problem_of_each_request(spark):
     got = {r.request_id: (r.accepted, r.problem) for r in launch.check_launch_parameters(
         spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {c[0]: (c[6], c[7]) for c in CASES}
+
+
+def test_upload_gaps_across_day_blocks(spark):
+    from linegate.plans import landing_reports
+
+    # Made-up uploads: gaps inside a day, across several empty days, equal times, one lone object.
+    uploads = {
+        "a": [dt.datetime(2024, 3, 1, 1), dt.datetime(2024, 3, 1, 23, 30), dt.datetime(2024, 3, 4, 0, 15),
+              dt.datetime(2024, 3, 4, 0, 15), dt.datetime(2024, 3, 4, 6)],
+        "b": [dt.datetime(2024, 3, 2, 12)],
+        "c": [dt.datetime(2024, 3, 5, 0), dt.datetime(2024, 3, 5, 23, 59, 59, 999999), dt.datetime(2024, 3, 6, 0)],
+    }
+    rows = [(f"{b}-{i}", b, ts) for b, times in uploads.items() for i, ts in enumerate(times)]
+    df = spark.createDataFrame(rows, "object_name string, bucket string, uploaded_at timestamp")
+    got = {r.bucket: (r.objects, r.max_gap_hours) for r in landing_reports.bucket_upload_gaps(df).collect()}
+    for bucket, times in uploads.items():
+        ordered = sorted(times)
+        gaps = [(b - a).total_seconds() / 3600 for a, b in zip(ordered, ordered[1:])]
+        objects, gap = got[bucket]
+        assert objects == len(times)
+        assert abs(gap - (max(gaps) if gaps else 0.0)) < 1e-9
