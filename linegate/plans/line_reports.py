@@ -59,7 +59,11 @@ def object_outcomes(lines: DataFrame, objects: DataFrame, schema: LineSchema = T
 
 
 def reject_counts_by_kind(lines: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
-    """Rejected data lines per (error_kind, error_column), with their share of all data lines."""
+    """Rejected data lines per (error_kind, error_column), with their share of all data lines.
+
+    The share's denominator is a window over the aggregated groups (a few
+    dozen rows), never over the lines.
+    """
     parsed = classified_data_lines(lines, schema)
     per_kind = parsed.groupBy(classify.ERROR_KIND, classify.ERROR_COLUMN).agg(
         F.count(F.lit(1)).alias("rejected_lines")

@@ -299,7 +299,8 @@ def top_pickup_zones(trips: DataFrame, min_share: float = 0.03) -> DataFrame:
     """Pick-up zones holding at least ``min_share`` of all rows, with their counts.
 
     One pass: counts per zone are combined map-side, so the shuffle carries one
-    row per zone and task; the total is the sum of those counts.
+    row per zone and task; the total is the sum of those counts, taken by a
+    window over the aggregated rows (one row per zone, never the trips).
     """
     counts = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
