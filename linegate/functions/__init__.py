@@ -1,0 +1 @@
+"""Column expressions: CSV field splitting, strict number grammar, UTC time helpers."""

@@ -1,0 +1 @@
+"""DataFrame operators: split, type and classify lines against a line schema."""

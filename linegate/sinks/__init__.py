@@ -1,0 +1 @@
+"""Sinks: schema-checked table appends, partition overwrite, keyed upserts, text files."""

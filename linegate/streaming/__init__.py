@@ -1,0 +1 @@
+"""Structured Streaming jobs: file arrivals, incremental ingest, notice state, windows."""
