@@ -28,3 +28,28 @@ def test_header_removal_never_shuffles_lines(spark, workdir):
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert df.count() == 150
+
+
+def test_ingest_outputs_read_one_persisted_parse(spark, workdir):
+    import os
+
+    from linegate.plans import ingest
+    from linegate.sources import lines as line_source
+
+    os.makedirs(f"{workdir}/in")
+    for n in range(2):
+        with open(f"{workdir}/in/f{n}.csv", "w") as fh:
+            # Made-up trip lines under a header.
+            fh.write("header\n" + "\n".join(
+                f"1,2024-03-05 08:15:00,2024-03-05 08:32:10,1,{i}.5,1,N,142,236,1,15.5,0.5,0.5,3.0,0,0.3,19.8"
+                for i in range(20)))
+    numbered = line_source.numbered_lines(line_source.scan_text(spark, f"{workdir}/in"))
+    slim, data = ingest.classify_data_lines(numbered)
+    try:
+        assert slim.is_cached
+        plan = _plan(data)
+        assert "InMemoryTableScan" in plan
+        assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+        assert data.count() == 40
+    finally:
+        slim.unpersist()
