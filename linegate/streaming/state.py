@@ -37,10 +37,27 @@ def notice_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 def start_notice_dedup(
-    spark: SparkSession, folder: str, schema, output_folder: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    folder: str,
+    schema,
+    output_folder: str,
+    checkpoint: str,
+    available_now: bool = True,
+    keep_ids_for: str | None = None,
 ) -> StreamingQuery:
-    """Write each distinct message id once to Parquet files in ``output_folder``."""
-    deduped = notice_stream(spark, folder, schema).dropDuplicates(["message_id"])
+    """Write each distinct message id once to Parquet files in ``output_folder``.
+
+    By default every id stays in state, so a repeat is removed however late
+    it arrives (use the RocksDB state store when ids run into the billions).
+    ``keep_ids_for`` (e.g. ``"7 days"``) bounds the state instead: ids are
+    forgotten once the publish-time watermark has passed them by that much,
+    and a repeat arriving later than that would be emitted again.
+    """
+    notices = notice_stream(spark, folder, schema)
+    if keep_ids_for is None:
+        deduped = notices.dropDuplicates(["message_id"])
+    else:
+        deduped = notices.withWatermark("publish_time", keep_ids_for).dropDuplicatesWithinWatermark(["message_id"])
     writer = (
         deduped.writeStream.format("parquet")
         .option("path", output_folder)

@@ -152,3 +152,13 @@ def test_reject_kind_trend_by_week(spark, tables):
     }
     starts = {(b, d - dt.timedelta(days=d.weekday())) for b, d in weeks}
     assert {(r.bucket, r.upload_week) for r in rows} <= starts
+
+
+def test_notice_dedup_with_bounded_state(spark, workdir):
+    source = f"{workdir}/notices"
+    rows = [_notice(1, "OBJECT_FINALIZE", "x", 1, 0), _notice(1, "OBJECT_FINALIZE", "x", 1, 0),
+            _notice(2, "OBJECT_FINALIZE", "y", 1, 1)]
+    spark.createDataFrame(rows, NOTICE_SCHEMA).write.parquet(source)
+    state.start_notice_dedup(spark, source, NOTICE_SCHEMA, f"{workdir}/out", f"{workdir}/ck",
+                             keep_ids_for="1 day").awaitTermination()
+    assert sorted(r.message_id for r in spark.read.parquet(f"{workdir}/out").collect()) == [1, 2]
