@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegate.llm import bpe, chat, decontaminate, language, quality, simhash, substrings
+from linegate.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    embeddings,
+    language,
+    licences,
+    quality,
+    shards,
+    simhash,
+    substrings,
+)
 
 #: A document is taken as good from this score on.
 GOOD = 0.7
@@ -20,6 +31,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, shards of nearly equal bytes."""
+    placed = shards.shard_documents(_table(spark, tables_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding, whatever its label."""
+    return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text that they decode to."""
     docs = _table(spark, tables_dir, "documents")
@@ -56,6 +81,11 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontaminate.overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    return licences.scan(_table(spark, tables_dir, "documents"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and read turns and loss text back from the result, as counts and digests."""
     formatted = chat.format_conversations(conversations)
