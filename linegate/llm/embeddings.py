@@ -187,14 +187,37 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None, radius: f
         return node
     while radius >= node.radius:
         radius /= 2
-    while len(members):
-        near = _distances(vectors[members], vectors[members[:1]])[:, 0] <= radius
-        near[0] = True
-        node.children.append(cover_tree(vectors, members[near], radius))
-        members = members[~near]
+    node.children = [cover_tree(vectors, members[ball], radius) for ball in _balls(vectors[members], radius)]
     return node
 
 
+def _balls(vectors: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+    """Take the first point left as a centre, with all others left within the radius, until none is left."""
+    left = np.ones(len(vectors), bool)
+    for at in range(0, len(vectors), ROWS):
+        near = vectors[at : at + ROWS] @ vectors.T >= 1 - radius**2 / 2
+        for k in range(len(near)):
+            if left[at + k]:
+                near[k, at + k] = True
+                ball = np.flatnonzero(near[k] & left)
+                left[ball] = False
+                yield ball
+
+
+def _near_nodes(vectors: np.ndarray, a: list[Node], others: np.ndarray, b: list[Node], reach: float) -> Iterator[tuple]:
+    """Pairs of nodes whose balls come within reach of each other."""
+    centres, radii = others[[n.members[0] for n in b]], np.array([n.radius for n in b])
+    for at in range(0, len(a), ROWS):
+        part = a[at : at + ROWS]
+        own = np.array([n.radius for n in part])
+        cosines = vectors[[n.members[0] for n in part]] @ centres.T
+        # The largest radii leave few pairs, of which each is then judged by its own.
+        widest = min(2.0, reach + own.max() + radii.max())
+        i, j = np.nonzero(cosines >= 1 - widest**2 / 2 - _SLACK)
+        close = np.sqrt(np.maximum(2 - 2 * cosines[i, j], 0)) <= reach + own[i] + radii[j]
+        yield from ((part[m], b[n]) for m, n in zip(i[close].tolist(), j[close].tolist(), strict=True))
+
+
 def _meet(batches: Iterator[pa.RecordBatch], cosine: float, reach: float) -> Iterator[pa.RecordBatch]:
     """Compare each block with itself and with its visitors; a block's own rows come before them."""
     block, own, tree = None, [], None
@@ -241,14 +264,7 @@ def dual_traversal(points: Points, other: Points, a: Node, b: Node, cosine: floa
     while waiting:
         a, b = waiting.pop()
         if a.children or b.children:
-            left, right = a.children or [a], b.children or [b]
-            centres = other.vectors[[n.members[0] for n in right]]
-            radii = np.array([n.radius for n in right])
-            for at in range(0, len(left), 256):
-                part = left[at : at + 256]
-                apart = _distances(points.vectors[[n.members[0] for n in part]], centres)
-                apart -= np.array([n.radius for n in part])[:, None] + radii
-                waiting += [(part[i], right[j]) for i, j in zip(*np.nonzero(apart <= reach), strict=True)]
+            waiting += _near_nodes(points.vectors, a.children or [a], other.vectors, b.children or [b], reach)
             continue
         for at in range(0, len(a.members), ROWS):
             rows = a.members[at : at + ROWS]
