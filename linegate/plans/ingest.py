@@ -163,14 +163,10 @@ def ingest_csv(
     )
 
 
-# Announced-object sets beyond this many rows are joined with a shuffle, not broadcast.
-MAX_BROADCAST_OBJECTS = 2_000_000
-
-
 def relative_object_name(folder: str) -> F.Column:
     """Path of the scanned file below ``folder`` (the object name)."""
     prefix = folder.rstrip("/") + "/"
-    path = F.col(line_source.FILE_PATH)
+    path = line_source.decoded_path(F.col(line_source.FILE_PATH))
     start = F.instr(path, F.lit(prefix)) + F.lit(len(prefix))
     return F.substring(path, start, F.length(path))
 
@@ -190,16 +186,15 @@ def ingest_objects(
     """Ingest only the files of ``folder`` named in ``objects.object_name``.
 
     Valid rows carry ``object_name``. Lines are numbered straight off the scan
-    and then kept by a semi-join on the object name (broadcast when the object
-    set is small enough, which is counted first).
+    and then kept by a semi-join on the object name (broadcast when the names
+    take few bytes, which are summed first).
     """
     df = line_source.scan_text(spark, folder)
     line_source.require_files(df, folder)
     numbered = line_source.numbered_lines(df).withColumn("object_name", relative_object_name(folder))
     wanted = objects.select("object_name").distinct().persist()
-    count = wanted.count()
-    side = F.broadcast(wanted) if count <= MAX_BROADCAST_OBJECTS else wanted
-    chosen = numbered.join(side, "object_name", "left_semi")
+    size = wanted.agg(F.sum(F.octet_length("object_name") + 16)).first()[0] or 0
+    chosen = numbered.join(line_source.broadcast_if_small(wanted, size), "object_name", "left_semi")
     try:
         return ingest_lines(
             chosen,

@@ -58,7 +58,10 @@ def ensure_table(
     if location is not None:
         found = _files_schema(spark, location)
         if found is not None:
-            check_same_columns(found, schema, f"{table} at {location}")
+            # Folder names carry no types: partition columns are compared by name and get the declared type.
+            declared = {f.name: f for f in schema.fields if f.name in (partition_by or [])}
+            named = T.StructType([declared.get(f.name, f) for f in found.fields])
+            check_same_columns(named, schema, f"{table} at {location}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     ddl = f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet"
     if partition_by:
@@ -71,6 +74,12 @@ def ensure_table(
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder that holds the table's files."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return described.first()["data_type"]
+
+
 def append_table(df: DataFrame, table: str, location: str | None = None) -> None:
     """Append ``df`` to ``table``, creating it first when missing.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linegate.sinks.tables import check_same_columns, dynamic_partition_overwrite, ensure_table
+from linegate.sinks.tables import check_same_columns, dynamic_partition_overwrite, ensure_table, overwrite_partition
 
 KEY_BUCKET = "_key_bucket"
 DEFAULT_BUCKETS = 64
@@ -52,15 +52,21 @@ def replace_groups(
     names = [f.name for f in spark.table(table).schema.fields]
     with dynamic_partition_overwrite(spark):
         merged.select(*names).write.insertInto(table, overwrite=True)
+    # Dropping the partition would leave its files, and so its rows, to whoever registers the table next.
     for row in emptied.collect():
-        spark.sql(
-            f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({KEY_BUCKET} = {int(row[KEY_BUCKET])})"
-        )
+        overwrite_partition(merged.where("false"), table, KEY_BUCKET, row[KEY_BUCKET])
 
 
 def upsert_by_key(new_rows: DataFrame, table: str, location: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Insert or replace rows by ``keys`` (one row per key in ``new_rows``)."""
-    replace_groups(new_rows, new_rows.select(*keys), table, location, keys, buckets)
+    """Insert or replace rows by ``keys`` (one row per key in ``new_rows``).
+
+    The rows are computed once, which matters where they come from a stream's state.
+    """
+    rows = new_rows.persist()
+    try:
+        replace_groups(rows, rows.select(*keys), table, location, keys, buckets)
+    finally:
+        rows.unpersist()
 
 
 def read_upserted(spark, table: str) -> DataFrame:

@@ -10,9 +10,8 @@ Compressed files (.gz, .bz2, ...) are decoded by extension.
 whatever it holds, without shuffling the lines: it numbers lines with
 ``monotonically_increasing_id`` straight off the scan, finds the smallest
 number of each file among rows of splits that start at byte 0 (one small row
-per file), and removes those numbers with a broadcast anti-join. The id set is
-counted before it is broadcast; beyond ``MAX_BROADCAST_FILES`` it is joined
-with a shuffle instead.
+per file), and removes those numbers with an anti-join. The numbers are
+broadcast if their size, which follows from the number of files, allows it.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ FILE_PATH = "file_path"
 LINE_ID = "_line_id"
 _BLOCK_START = "_block_start"
 
-# Header ids are 8-byte longs: four million files stay a few tens of MB.
-MAX_BROADCAST_FILES = 4_000_000
+# The join side that may be sent to every executor, in bytes.
+BROADCAST_BYTES = 32_000_000
+_ID_BYTES = 8
 
 
 class NoInputFilesError(FileNotFoundError):
@@ -51,6 +51,16 @@ def require_files(df: DataFrame, path) -> int:
     return count
 
 
+def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:
+    """Have ``df``, whose rows take ``size`` bytes, broadcast in a join if that is little; else leave it to Spark."""
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
+def decoded_path(path: F.Column) -> F.Column:
+    """A scanned file's path as it is named in storage; Spark states it percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def clean_line(value: F.Column) -> F.Column:
     """Validate UTF-8 (failing the job otherwise) and drop one trailing CR."""
     checked = F.validate_utf8(value)
@@ -99,12 +109,10 @@ def first_line_ids(numbered: DataFrame) -> DataFrame:
 def drop_lines(numbered: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
     """Remove the rows whose number is in ``ids``.
 
-    ``max_ids`` bounds the size of ``ids`` (it has at most one row per input
-    file): within ``MAX_BROADCAST_FILES`` the ids are broadcast and the lines
-    never shuffle; beyond it Spark joins them with a shuffle.
+    ``max_ids`` bounds the number of ``ids`` (at most one per input file), and
+    so their size. While they are broadcast, the lines never shuffle.
     """
-    side = F.broadcast(ids) if max_ids <= MAX_BROADCAST_FILES else ids
-    return numbered.join(side, LINE_ID, "left_anti")
+    return numbered.join(broadcast_if_small(ids, max_ids * _ID_BYTES), LINE_ID, "left_anti")
 
 
 def read_lines_skip_header(spark: SparkSession, path: str | list[str], with_file: bool = False) -> DataFrame:

@@ -6,7 +6,8 @@ micro-batch runs the batch ingest on its lines (header line of each file
 removed, lines classified) and writes both tables partitioned by
 ``batch_id`` with dynamic partition overwrite, so a replayed micro-batch
 rewrites its own partitions instead of appending twice. A new checkpoint
-starts again at batch 0, so it must come with its own pair of tables.
+starts again at batch 0 and would overwrite earlier batches, so each table
+remembers the checkpoint that fills it and any other one is refused.
 
 ``reject_alerts`` uses the same per-batch classification to flag files whose
 reject rate is above a threshold.
@@ -16,18 +17,41 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linegate.operators import classify
-from linegate.plans.ingest import QUARANTINE, classify_data_lines
+from linegate.plans.ingest import FAIL, QUARANTINE, UnloadableRowsError, classify_data_lines, relative_object_name
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
-from linegate.sinks.tables import ensure_table, overwrite_partition
+from linegate.sinks.tables import ensure_table, overwrite_partition, table_location
 from linegate.sources import lines as line_source
 
 BATCH_ID = "batch_id"
+#: Folder beside a table's partitions that names its checkpoint; readers of the table skip it.
+_OWNER = "_checkpoint"
+
+
+class CheckpointMismatchError(ValueError):
+    """Raised when a stream starts on tables that another checkpoint fills."""
+
+
+def claim_table(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Let only streams with this checkpoint write to ``table``."""
+    marker = f"{table_location(spark, table)}/{_OWNER}"
+    wanted = checkpoint.rstrip("/")
+    try:
+        owner = spark.read.text(marker).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        owner = None
+    if owner is None:
+        spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    elif owner.value != wanted:
+        raise CheckpointMismatchError(f"table {table} is filled by checkpoint {owner.value}, not {wanted}")
 
 
 def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,12 +86,22 @@ def ingest_batch_writer(
     schema: LineSchema = TAXI_TRIPS,
     on_unloadable: str = QUARANTINE,
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing one micro-batch into both tables."""
+    """foreachBatch function writing one micro-batch into both tables.
+
+    With ``on_unloadable="fail"`` a micro-batch that holds an unloadable line
+    raises before either table gets any of it.
+    """
+    if on_unloadable not in (FAIL, QUARANTINE):
+        raise ValueError(f"on_unloadable must be {FAIL!r} or {QUARANTINE!r}")
     reject_kinds = PARSER_KINDS + LOAD_KINDS if on_unloadable == QUARANTINE else PARSER_KINDS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         slim, data = classify_data_lines(number_batch(batch), schema)
         try:
+            if on_unloadable == FAIL:
+                unloadable = classify.unloadable_lines(data)
+                if count := unloadable.count():
+                    raise UnloadableRowsError(unloadable, count)
             _overwrite_batch(classify.loadable_rows(data, schema), valid_table, batch_id)
             rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
             _overwrite_batch(rejects, invalid_table, batch_id)
@@ -87,20 +121,25 @@ def start_ingest_stream(
     valid_location: str | None = None,
     invalid_location: str | None = None,
     schema: LineSchema = TAXI_TRIPS,
+    on_unloadable: str = QUARANTINE,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting files arriving in ``folder`` into the two tables.
 
-    Both tables carry an extra ``batch_id`` partition column.
+    Both tables carry an extra ``batch_id`` partition column. Lines that parse
+    but cannot be loaded go to the invalid table, or stop the stream before
+    their micro-batch is written if ``on_unloadable`` is ``"fail"``.
     """
     valid_schema = with_batch_id(schema.table_schema())
     invalid_schema = with_batch_id(REJECTS_SCHEMA)
     ensure_table(spark, valid_table, valid_schema, valid_location, partition_by=[BATCH_ID])
     ensure_table(spark, invalid_table, invalid_schema, invalid_location, partition_by=[BATCH_ID])
+    for table in (valid_table, invalid_table):
+        claim_table(spark, table, checkpoint)
     writer = (
         arriving_lines(spark, folder, max_files_per_trigger)
-        .writeStream.foreachBatch(ingest_batch_writer(valid_table, invalid_table, schema))
+        .writeStream.foreachBatch(ingest_batch_writer(valid_table, invalid_table, schema, on_unloadable))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -112,7 +151,7 @@ def with_batch_id(struct: T.StructType) -> T.StructType:
     return T.StructType(list(struct.fields) + [T.StructField(BATCH_ID, T.LongType(), True)])
 
 
-def alerts_batch_writer(alerts_table: str, folder_uri: str, threshold: float, schema: LineSchema = TAXI_TRIPS):
+def alerts_batch_writer(alerts_table: str, folder: str, threshold: float, schema: LineSchema = TAXI_TRIPS):
     """foreachBatch function writing per-file reject alerts of one micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -122,10 +161,8 @@ def alerts_batch_writer(alerts_table: str, folder_uri: str, threshold: float, sc
                 F.count(F.lit(1)).alias("data_lines"),
                 F.count_if(F.col(classify.ERROR_KIND).isNotNull()).alias("rejected"),
             )
-            path = F.col(line_source.FILE_PATH)
-            start = F.instr(path, F.lit(folder_uri)) + F.lit(len(folder_uri))
             alerts = per_file.select(
-                F.substring(path, start, F.length(path)).alias("object_name"),
+                relative_object_name(folder).alias("object_name"),
                 F.col("data_lines").cast("bigint"),
                 F.col("rejected").cast("bigint"),
                 (F.col("rejected") / F.col("data_lines")).alias("reject_rate"),
@@ -164,10 +201,10 @@ def start_reject_alerts(
     ``object_name`` is the file's path below ``folder``.
     """
     ensure_table(spark, alerts_table, ALERTS_SCHEMA, alerts_location, partition_by=[BATCH_ID])
-    folder_uri = folder.rstrip("/") + "/"
+    claim_table(spark, alerts_table, checkpoint)
     writer = (
         arriving_lines(spark, folder)
-        .writeStream.foreachBatch(alerts_batch_writer(alerts_table, folder_uri, threshold, schema))
+        .writeStream.foreachBatch(alerts_batch_writer(alerts_table, folder, threshold, schema))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -7,9 +7,12 @@ import collections
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from linegate.plans import ingest, landing_reports
-from linegate.sinks.upsert import read_upserted
-from linegate.streaming import arrivals, state
+from linegate.sinks.upsert import read_upserted, replace_groups, upsert_by_key
+from linegate.streaming import arrivals, ingest_stream, state
 
 
 def _write(path, text):
@@ -162,3 +165,75 @@ def test_notice_dedup_with_bounded_state(spark, workdir):
     state.start_notice_dedup(spark, source, NOTICE_SCHEMA, f"{workdir}/out", f"{workdir}/ck",
                              keep_ids_for="1 day").awaitTermination()
     assert sorted(r.message_id for r in spark.read.parquet(f"{workdir}/out").collect()) == [1, 2]
+
+
+def _forget(spark, *tables):
+    """Take external tables out of the catalog, as a new session finds it; their files stay."""
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _ingest(spark, workdir, tag, checkpoint="ck", **options):
+    valid, invalid = (f"t_{side}_{tag}_{os.getpid()}" for side in ("valid", "invalid"))
+    query = ingest_stream.start_ingest_stream(
+        spark, f"{workdir}/in", valid, invalid, f"{workdir}/{checkpoint}",
+        valid_location=f"{workdir}/valid", invalid_location=f"{workdir}/invalid", **options,
+    )
+    query.awaitTermination()
+    return valid, invalid
+
+
+def test_stream_resumes_after_the_catalog_forgot_its_tables(spark, workdir):
+    _write(f"{workdir}/in/a.csv", f"{HEADER}\n{_trip(1)}\nbad\n")
+    _forget(spark, *_ingest(spark, workdir, "resume"))
+    _write(f"{workdir}/in/b.csv", f"{HEADER}\n{_trip(2)}\n")
+    valid, invalid = _ingest(spark, workdir, "resume")
+    assert sorted(r.trip_distance for r in spark.table(valid).collect()) == [1.5, 2.5]
+    assert [r.raw_line for r in spark.table(invalid).collect()] == ["bad"]
+
+
+def test_stream_with_another_checkpoint_is_refused(spark, workdir):
+    _write(f"{workdir}/in/a.csv", f"{HEADER}\n{_trip(1)}\n")
+    valid, _ = _ingest(spark, workdir, "owner")
+    with pytest.raises(ingest_stream.CheckpointMismatchError):
+        _ingest(spark, workdir, "owner", checkpoint="other")
+    assert spark.table(valid).count() == 1
+
+
+def test_strict_stream_fails_before_it_writes(spark, workdir):
+    # The second trip's pick-up time is no time, which only the load finds out.
+    _write(f"{workdir}/in/a.csv", f"{HEADER}\n{_trip(1)}\n{_trip(2).replace('2024-03-05 08:15:00', 'soon')}\nbad\n")
+    with pytest.raises(StreamingQueryException):
+        _ingest(spark, workdir, "strict", on_unloadable="fail")
+    for side in ("valid", "invalid"):
+        assert spark.table(f"t_{side}_strict_{os.getpid()}").count() == 0
+
+
+ODD_NAMES = ["with space.csv", "a+b.csv", "100%.csv", "größe.csv", "50%20off.csv"]
+
+
+def test_objects_are_found_by_any_name(spark, workdir):
+    for i, name in enumerate(ODD_NAMES):
+        _write(f"{workdir}/in/{name}", f"{HEADER}\n{_trip(i)}\nbad\n")
+    _write(f"{workdir}/in/other.csv", f"{HEADER}\n{_trip(9)}\n")
+    valid, alerts = f"t_named_{os.getpid()}", f"t_alerts_{os.getpid()}"
+    objects = spark.createDataFrame([(n,) for n in ODD_NAMES], "object_name string")
+    ingest.ingest_objects(
+        spark, f"{workdir}/in", objects, valid, f"{valid}_bad",
+        valid_location=f"{workdir}/named", invalid_location=f"{workdir}/named_bad",
+    )
+    assert sorted(r.object_name for r in spark.table(valid).collect()) == sorted(ODD_NAMES)
+    ingest_stream.start_reject_alerts(
+        spark, f"{workdir}/in", alerts, f"{workdir}/ck", alerts_location=f"{workdir}/alerts"
+    ).awaitTermination()
+    assert {(r.object_name, r.reject_rate) for r in spark.table(alerts).collect()} == {(n, 0.5) for n in ODD_NAMES}
+
+
+def test_rows_of_an_emptied_bucket_stay_removed(spark, workdir):
+    table, location = f"t_emptied_{os.getpid()}", f"{workdir}/target"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    upsert_by_key(rows, table, location, ["k"])
+    replace_groups(rows.where("false"), rows.where("k = 'a'").select("k"), table, location, ["k"])
+    _forget(spark, table)
+    upsert_by_key(rows.where("k = 'b'"), table, location, ["k"])
+    assert [tuple(r) for r in read_upserted(spark, table).collect()] == [("b", 2)]
