@@ -35,6 +35,8 @@ SAMPLE = 2000
 #: Nodes with so few vectors, or so small a radius, are compared vector by vector, so many rows at a time.
 LEAF, LEAF_RADIUS, ROWS = 16, 0.4, 512
 _SLACK = 1e-7
+#: Bound on the error of a distance in single precision.
+_ROUGH = 5e-3
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -205,15 +207,19 @@ def _balls(vectors: np.ndarray, radius: float) -> Iterator[np.ndarray]:
 
 
 def _near_nodes(vectors: np.ndarray, a: list[Node], others: np.ndarray, b: list[Node], reach: float) -> Iterator[tuple]:
-    """Pairs of nodes whose balls come within reach of each other."""
-    centres, radii = others[[n.members[0] for n in b]], np.array([n.radius for n in b])
+    """Pairs of nodes whose balls come within reach of each other.
+
+    Single precision decides which to drop, with room for its error.
+    """
+    centres, radii = others[[n.members[0] for n in b]].astype(np.float32), np.array([n.radius for n in b])
+    reach += _ROUGH
     for at in range(0, len(a), ROWS):
         part = a[at : at + ROWS]
         own = np.array([n.radius for n in part])
-        cosines = vectors[[n.members[0] for n in part]] @ centres.T
+        cosines = vectors[[n.members[0] for n in part]].astype(np.float32) @ centres.T
         # The largest radii leave few pairs, of which each is then judged by its own.
         widest = min(2.0, reach + own.max() + radii.max())
-        i, j = np.nonzero(cosines >= 1 - widest**2 / 2 - _SLACK)
+        i, j = np.nonzero(cosines >= np.float32(1 - widest**2 / 2))
         close = np.sqrt(np.maximum(2 - 2 * cosines[i, j], 0)) <= reach + own[i] + radii[j]
         yield from ((part[m], b[n]) for m, n in zip(i[close].tolist(), j[close].tolist(), strict=True))
 
@@ -247,8 +253,10 @@ def _meet(batches: Iterator[pa.RecordBatch], cosine: float, reach: float) -> Ite
                 own.append(points)
                 continue
             yield from settle()
-            visitors = Points(*points)
-            yield compared(own, visitors, tree, cover_tree(visitors.vectors))
+            # A tree over few visitors at a time costs little beside the comparison.
+            for k in range(0, len(part), ROWS):
+                visitors = Points(*(c[k : k + ROWS] for c in points))
+                yield compared(own, visitors, tree, cover_tree(visitors.vectors))
     yield from settle()
 
 

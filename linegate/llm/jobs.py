@@ -21,6 +21,7 @@ from linegate.llm import (
     simhash,
     substrings,
 )
+from linegate.llm.storage import read_texts
 
 #: A document is taken as good from this score on.
 GOOD = 0.7
@@ -119,7 +120,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return read_texts(spark, f"{tables_dir}/{name}.parquet")
 
 
 def _remainder(parts: int):

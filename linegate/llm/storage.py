@@ -1,4 +1,4 @@
-"""Where intermediate results that must survive a lost executor are kept."""
+"""How the operators handle bulk: results that must survive a lost executor, and long texts on their way to Python."""
 
 from __future__ import annotations
 
@@ -7,6 +7,26 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Documents that pass to Python at a time.
+BATCH_ROWS = 1000
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table whose texts will pass through Python."""
+    pass_few_texts_at_a_time(spark)
+    return spark.read.parquet(path)
+
+
+def pass_few_texts_at_a_time(spark: SparkSession) -> None:
+    """Lower the session's batch size for Python functions: whole documents take far more memory than usual rows.
+
+    The setting stays, since it counts when the result is computed.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Compute df once and read it back from the shared checkpoint folder.
 
