@@ -16,12 +16,14 @@ from linegate.llm.jobs import GOOD
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labelled ones."""
+    storage.pass_few_texts_at_a_time(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     return docs.where(quality.quality_score(quality.train(docs, labels), docs.text) >= GOOD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
+    storage.pass_few_texts_at_a_time(spark)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -31,6 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents without such a passage keep their text as it is, white space included.
     """
+    storage.pass_few_texts_at_a_time(spark)
     cut = F.col("removal.n_removed") > 0
     left = substrings.without_repeats(docs).where(~cut | (F.col("kept_text") != ""))
     text = F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
@@ -41,12 +44,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    storage.pass_few_texts_at_a_time(spark)
     found = decontaminate.overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, packed as little-endian unsigned 32-bit integers, and the text they decode to."""
+    storage.pass_few_texts_at_a_time(spark)
     coded = docs.select("doc_id", "lang", "source", bpe.tokens(spark, docs.text).alias("tokens"))
     n_tokens = (F.octet_length("tokens.ids") / 4).cast("long")
     return coded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "tokens.ids", "tokens.decoded")
