@@ -34,6 +34,9 @@ TOP_NODES = 256
 SAMPLE = 2000
 #: Nodes with so few vectors, or so small a radius, are compared vector by vector, so many rows at a time.
 LEAF, LEAF_RADIUS, ROWS = 16, 0.4, 512
+#: Radius of a block's first level; the shared top nodes stand for the wider ones. A wide ball with few vectors
+#: excludes little.
+WIDEST = 0.5
 _SLACK = 1e-7
 #: Bound on the error of a distance in single precision.
 _ROUGH = 5e-3
@@ -180,7 +183,7 @@ class Node:
     children: list[Node]
 
 
-def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None, radius: float = 2.0) -> Node:
+def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None, radius: float = WIDEST) -> Node:
     """Nest points in balls whose radii halve from level to level; centres of a level lie further apart than its radius."""
     members = np.arange(len(vectors)) if members is None else members
     distance = _distances(vectors[members], vectors[members[:1]])[:, 0]
