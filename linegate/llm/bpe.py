@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a process remembers; when so many have gathered, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Longer words are merged pair by pair over the whole word instead of one place at a time.
 SHORT = 400
 

@@ -39,7 +39,7 @@ CELLS_PER_ANCHOR = 4
 MAX_CELLS = 1 << 28
 SLICE = 1 << 16
 #: Hashes that a task holds before it passes them on.
-HELD = 3_000_000
+HELD = 1_500_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
