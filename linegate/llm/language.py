@@ -84,7 +84,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Lang
         return LanguageModel([], np.empty((0, 0)), np.empty((BUCKETS + 1, 0)))
     code = codewords(len(languages))
     weights = np.zeros((BUCKETS + 1, code.shape[1]), np.float32)
-    shares = np.array([[*ngram_shares(r.text), 1.0] for r in sample], np.float32)
+    shares = np.ones((len(sample), BUCKETS + 1), np.float32)
+    for row, r in zip(shares, sample, strict=True):
+        row[:-1] = ngram_shares(r.text)
     number = {name: i for i, name in enumerate(languages)}
     bits = code[[number[r.label] for r in sample]].astype(np.float32)
     speed = np.zeros_like(weights)
