@@ -32,6 +32,7 @@ from linegate.schemas import FLOAT, INTEGER, LOAD_KINDS, PARSER_KINDS, TAXI_TRIP
 RAW_LINE = "raw_line"
 ERROR_KIND = "error_kind"
 ERROR_COLUMN = "error_column"
+PLAIN = "_plain"
 
 
 # Field shapes of a plain line: for these the general rules give exactly the
@@ -80,25 +81,28 @@ def _apply(lines: DataFrame, projections: list[list]) -> DataFrame:
 
 
 def _tokenize_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
-    """raw_line plus one text column per schema column (NULL when absent)."""
-    fields = [
-        csv_fields.field_value(F.get(F.col("_tokens"), i)).alias(_text(i)) for i in range(len(schema.columns))
-    ]
+    """raw_line, whether it is plain, and one text column per schema column (NULL when absent).
+
+    A plain line has no body, so the checks on the body cost it nothing.
+    """
+    plain, body, tokens = F.col(PLAIN), F.col("_body"), F.col("_tokens")
+    fields = [csv_fields.field_value(F.get(tokens, i)).alias(_text(i)) for i in range(len(schema.columns))]
     bad_csv = (
-        (F.col(RAW_LINE) != "") & (F.col("_body") == "")
-        | csv_fields.has_cr_outside_quotes(F.col("_body"))
-        | csv_fields.has_oversized_field(F.col("_body"), F.col("_tokens"))
+        (F.col(RAW_LINE) != "") & (body == "")
+        | csv_fields.has_cr_outside_quotes(body)
+        | csv_fields.has_oversized_field(body, tokens)
     )
-    tokens = (
-        F.when(F.col("_body") == "", F.array().cast("array<string>"))
-        .otherwise(csv_fields.raw_tokens(F.col("_body")))
-        .alias("_tokens")
+    split = (
+        F.when(plain, F.split(F.col(RAW_LINE), ","))
+        .when(body == "", F.array().cast("array<string>"))
+        .otherwise(csv_fields.raw_tokens(body))
     )
     return [
         [*[F.col(c) for c in keep], F.col(line_col).alias(RAW_LINE)],
-        [*keep, RAW_LINE, csv_fields.line_body(F.col(RAW_LINE)).alias("_body")],
-        [*keep, RAW_LINE, "_body", tokens],
-        [*keep, RAW_LINE, *fields, bad_csv.alias("_bad_csv")],
+        [*keep, RAW_LINE, is_plain_line(F.col(RAW_LINE), schema).alias(PLAIN)],
+        [*keep, RAW_LINE, PLAIN, F.when(~plain, csv_fields.line_body(F.col(RAW_LINE))).alias("_body")],
+        [*keep, RAW_LINE, PLAIN, "_body", split.alias("_tokens")],
+        [*keep, RAW_LINE, PLAIN, *fields, bad_csv.alias("_bad_csv")],
     ]
 
 
@@ -119,7 +123,7 @@ def _parts(i: int) -> str:
 
 
 def is_plain_line(line: Column, schema: LineSchema = TAXI_TRIPS) -> Column:
-    """True for lines that take the plain branch (never NULL)."""
+    """True for lines whose fields need no checks (never NULL)."""
     return F.coalesce(
         (F.length(line) <= csv_fields.FIELD_LIMIT) & line.rlike(plain_line_pattern(schema)), F.lit(False)
     )
@@ -137,81 +141,21 @@ def parse_lines(
     one typed column per schema column (timestamps as TIMESTAMP, NULL when
     unloadable) and ``_text_<i>`` text columns for the timestamp columns.
 
-    Lines are routed by one regular expression: plain lines (digit-only
-    integers, plain decimals, ``YYYY-MM-DD HH:MM:SS`` times, no quote or CR)
-    go through a small plan of plain casts; every other line goes through the
-    general plan with all the checks. Both plans give identical results on
-    plain lines; keeping the general code out of the plain lines' plan keeps
-    the generated code small and fast. Each line is parsed once: the two
-    branches read the input with complementary filters and are unioned.
+    One regular expression per line finds the plain ones (digit-only integers,
+    plain decimals, ``YYYY-MM-DD HH:MM:SS`` times, no quote or CR). Their
+    fields are cast as they are; all other lines go through every check. Both
+    ways are taken in the same projections, so the input is read once.
     """
-    plain = is_plain_line(F.col(line_col), schema)
-    fast = _parse_plain(lines.where(plain), schema, line_col, list(keep))
-    general = _parse_general(lines.where(~plain), schema, line_col, list(keep))
-    return fast.unionByName(general)
-
-
-def _parse_plain(lines: DataFrame, schema: LineSchema, line_col: str, keep: list[str]) -> DataFrame:
-    """Parse of lines known to be plain: fields by position, plain casts."""
-    return _apply(lines, _projections(lines, "plain", schema, line_col, keep, _plain_projections))
-
-
-def _plain_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
-    fields = F.split(F.col(line_col), ",")
-    split = [*[F.col(c) for c in keep], F.col(line_col).alias(RAW_LINE), fields.alias("_fields")]
-    cols, time_texts = [], []
-    for i, (name, kind) in enumerate(schema.columns):
-        text = F.get(F.col("_fields"), i)
-        if kind == INTEGER:
-            cols.append(text.cast("bigint").alias(name))
-        elif kind == FLOAT:
-            cols.append(text.cast("double").alias(name))
-        elif kind == TIMESTAMP:
-            cols.append(timestamps.canonical_timestamp(text).alias(name))
-            time_texts.append(text.alias(_text(i)))
-        else:
-            cols.append(text.alias(name))
-    typed = [*keep, RAW_LINE, *cols, *time_texts]
-    # On plain lines only a timestamp can fail (an impossible date or time).
-    times = [n for n, k in schema.columns if k == TIMESTAMP]
-    kind = column = None
-    for name in times:
-        cond = F.col(name).isNull()
-        kind = F.when(cond, F.lit("bad_timestamp")) if kind is None else kind.when(cond, F.lit("bad_timestamp"))
-        column = F.when(cond, F.lit(name)) if column is None else column.when(cond, F.lit(name))
-    kind = F.lit(None).cast("string") if kind is None else kind
-    column = F.lit(None).cast("string") if column is None else column
-    time_text_names = [_text(i) for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
-    final = [
-        F.inline(
-            F.array(
-                F.struct(
-                    *[F.col(c) for c in keep],
-                    F.col(RAW_LINE),
-                    kind.alias(ERROR_KIND),
-                    column.alias(ERROR_COLUMN),
-                    *[F.col(n) for n in schema.names],
-                    *[F.col(t) for t in time_text_names],
-                )
-            )
-        )
-    ]
-    return [split, typed, final]
+    return _apply(lines, _projections(lines, "parse", schema, line_col, keep, _parse_projections))
 
 
-def _parse_general(lines: DataFrame, schema: LineSchema, line_col: str, keep: list[str]) -> DataFrame:
-    """Parse of any line with every check.
+def _parse_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
+    """Tokens, field texts, cleaned numbers and timestamp parts, typed values, error.
 
-    Work is laid out in projections (tokens, field texts, cleaned numbers and
-    timestamp parts, typed values, error) so that every regular expression
-    runs once per field; Spark keeps them as separate steps of one code-
-    generated stage.
+    The steps are laid out so that every regular expression runs at most once per field.
     """
-    return _apply(lines, _projections(lines, "general", schema, line_col, keep, _general_projections))
-
-
-def _general_projections(schema: LineSchema, line_col: str, keep: list[str]) -> list[list]:
     projections = _tokenize_projections(schema, line_col, keep)
+    plain = F.col(PLAIN)
 
     numeric = [(i, n, k) for i, (n, k) in enumerate(schema.columns) if k in (INTEGER, FLOAT)]
     times = [i for i, (_, k) in enumerate(schema.columns) if k == TIMESTAMP]
@@ -219,11 +163,15 @@ def _general_projections(schema: LineSchema, line_col: str, keep: list[str]) ->
     projections.append([
         *keep,
         RAW_LINE,
+        PLAIN,
         "_bad_csv",
         *[_text(i) for i in range(len(schema.columns))],
-        *[_number_ok(k, F.col(_text(i))).alias(_ok(i)) for i, _, k in numeric],
-        *[numbers.clean_number_text(F.col(_text(i))).alias(_clean(i)) for i, _, _ in numeric],
-        *[timestamps.timestamp_parts(F.col(_text(i))).alias(_parts(i)) for i in times],
+        *[(plain | _number_ok(k, F.col(_text(i)))).alias(_ok(i)) for i, _, k in numeric],
+        *[
+            F.when(plain, F.col(_text(i))).otherwise(numbers.clean_number_text(F.col(_text(i)))).alias(_clean(i))
+            for i, _, _ in numeric
+        ],
+        *[F.when(~plain, timestamps.timestamp_parts(F.col(_text(i)))).alias(_parts(i)) for i in times],
     ])
 
     typed_cols = []
@@ -234,7 +182,10 @@ def _general_projections(schema: LineSchema, line_col: str, keep: list[str]) ->
         elif kind == FLOAT:
             typed_cols.append(F.when(F.col(_ok(i)), numbers.float_of_clean(clean)).alias(name))
         elif kind == TIMESTAMP:
-            typed_cols.append(timestamps.timestamp_from_parts(F.col(_parts(i))).alias(name))
+            checked = timestamps.timestamp_from_parts(F.col(_parts(i)))
+            typed_cols.append(
+                F.when(plain, timestamps.canonical_timestamp(F.col(_text(i)))).otherwise(checked).alias(name)
+            )
         else:
             typed_cols.append(F.col(_text(i)).alias(name))
     projections.append([

@@ -53,3 +53,16 @@ def test_ingest_outputs_read_one_persisted_parse(spark, workdir):
         assert data.count() == 40
     finally:
         slim.unpersist()
+
+
+def test_parse_reads_its_input_once(spark, workdir):
+    import os
+
+    os.makedirs(f"{workdir}/in")
+    with open(f"{workdir}/in/f.csv", "w") as fh:
+        fh.write("header\nx\n")
+    lines = spark.read.text(f"{workdir}/in")
+    assert _plan(classify.diagnostics(classify.parse_lines(lines))).count("FileScan text") == 1
+    # Finding each file's first line takes one more read.
+    lines = read_lines_skip_header(spark, f"{workdir}/in")
+    assert _plan(classify.diagnostics(classify.parse_lines(lines))).count("FileScan text") == 2
