@@ -2,19 +2,20 @@
 
 ``tables_dir`` holds one Parquet dataset per table, named ``<table>.parquet``
 (trip_lines, text_lines, landing_objects, object_notices, loaded_trips,
-rejected_lines, launch_requests). Each job reads what it needs and returns a
+rejected_lines, launch_requests, ingest_runs, ingest_run_files). Each job reads what it needs and returns a
 DataFrame; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegate.operators import classify
-from linegate.plans import landing_reports, launch, line_reports, models, trip_reports
+from linegate.plans import forecast, landing_reports, launch, line_reports, models, run_log, trip_reports
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,6 +90,13 @@ def trip_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.trip_duration_model(_trips(spark, tables_dir))
 
 
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast June 2024 from the five months before."""
+    return forecast.zone_demand_forecast(
+        _trips(spark, tables_dir), dt.date(2024, 1, 1), dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    )
+
+
 # Reports over landed trip and text objects, line by line.
 
 
@@ -176,3 +184,21 @@ def arrival_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_launch_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return launch.check_launch_parameters(read_table(spark, tables_dir, "launch_requests"))
+
+
+# Reports over the log of ingest runs.
+
+
+def stream_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_log.stream_ingest_lag(
+        read_table(spark, tables_dir, "ingest_runs"), read_table(spark, tables_dir, "ingest_run_files")
+    )
+
+
+def ingest_summary_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_log.ingest_summary_by_run(
+        read_table(spark, tables_dir, "ingest_runs"),
+        read_table(spark, tables_dir, "ingest_run_files"),
+        _objects(spark, tables_dir, "trip_csv"),
+        _trip_lines(spark, tables_dir),
+    )

@@ -92,14 +92,20 @@ def late_uploads(objects: DataFrame, grace_days: int = 7) -> DataFrame:
 def parse_payloads(notices: DataFrame) -> DataFrame:
     """Typed fields of each distinct notice's JSON payload.
 
-    ``payload_ok`` is true when the payload is one complete JSON object; the
-    typed fields are NULL otherwise.
+    ``payload_ok`` is true when the payload is one complete JSON object and
+    nothing else; the typed fields are NULL otherwise. An object that names a
+    key twice is refused, as it does not say which value holds.
     """
-    v = F.try_parse_json(F.col("payload"))
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The JSON parser stops after the first value. Read as the first of two array elements, with a checksum
+    # as the second, a payload with anything behind its object no longer parses or hides the checksum.
+    payload = F.col("payload")
+    checksum = F.xxhash64(payload)
+    v = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), checksum.cast("string"), F.lit("]")))
+    is_object = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+    ok = F.coalesce(is_object & (F.try_variant_get(v, "$[1]", "bigint") == checksum), F.lit(False))
 
     def field(name: str, typ: str) -> Column:
-        return F.when(ok, F.try_variant_get(v, f"$.{name}", typ))
+        return F.when(ok, F.try_variant_get(v, f"$[0].{name}", typ))
 
     fields = distinct_notices(notices).select(
         "message_id",

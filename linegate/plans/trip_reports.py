@@ -228,15 +228,22 @@ def nearest_rank_percentiles(
     """Exact nearest-rank percentiles per group: the value at position ceil(p * n).
 
     Rows are first counted per (group, value). The running counts are then a
-    distributed prefix sum: the distinct pairs are range-partitioned by
-    (group, value), so each task holds one ordered slice; each slice's total
-    per group gives the slice's offset (a table of one row per task and
-    group, broadcast back); ordered windows run only within a slice. No task
-    ever holds a whole group, however hot.
+    distributed prefix sum over slices of neighbouring values. A value's slice
+    follows from the value alone, on a logarithmic scale, so every evaluation
+    of the plan cuts the same slices, and there are a few thousand per group
+    at most. Ordered windows run within a slice, and a slice's offset comes
+    from the totals of the slices before it. No task ever holds a whole group,
+    however hot.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
-    slice_totals = ranged.groupBy("_slice", group).agg(F.sum("_n").alias("_in_slice"))
+    v = F.col(value).cast("double")
+    # Doubles throughout: NaN keeps its place above all numbers, and NULL goes below them.
+    scale = F.round(F.signum(v) * F.log1p(F.abs(v)) * F.lit(64.0))
+    counts = (
+        values.groupBy(group, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_slice", F.coalesce(scale, F.lit(float("-inf"))))
+    )
+    slice_totals = counts.groupBy("_slice", group).agg(F.sum("_n").alias("_in_slice"))
     by_slice = Window.partitionBy(group).orderBy("_slice")
     offsets = slice_totals.select(
         "_slice",
@@ -247,11 +254,9 @@ def nearest_rank_percentiles(
         F.sum("_in_slice").over(Window.partitionBy(group)).alias("_total"),
     )
     within = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranged.join(F.broadcast(offsets), ["_slice", group]).select(
-        group,
-        value,
-        (F.col("_before") + F.sum("_n").over(within)).alias("_upto"),
-        "_total",
+    running = counts.withColumn("_in_order", F.sum("_n").over(within))
+    ranked = running.join(offsets, ["_slice", group]).select(
+        group, value, (F.col("_before") + F.col("_in_order")).alias("_upto"), "_total"
     )
     aggs = [F.max("_total").alias("trips")]
     for name, p in percentiles.items():

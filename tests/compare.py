@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["trip_lines", "text_lines", "landing_objects", "object_notices", "loaded_trips",
-          "rejected_lines", "launch_requests"]
+          "rejected_lines", "launch_requests", "ingest_runs", "ingest_run_files"]
 
 
 def duck(tables_dir: str):

@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same
 
 from linegate import jobs
-from linegate.plans import landing_reports, launch, line_reports, trip_reports
+from linegate.plans import landing_reports, launch, line_reports, run_log, trip_reports
 
 CASES = [
     (jobs.hourly_trip_counts, trip_reports.HOURLY_TRIP_COUNTS_SQL),
@@ -24,6 +24,7 @@ CASES = [
     (jobs.header_anomalies, line_reports.HEADER_ANOMALIES_SQL),
     (jobs.duplicate_data_lines, line_reports.DUPLICATE_DATA_LINES_SQL),
     (jobs.text_object_line_stats, line_reports.TEXT_OBJECT_LINE_STATS_SQL),
+    (jobs.stream_ingest_lag, run_log.STREAM_INGEST_LAG_SQL),
     (jobs.redelivered_objects, line_reports.REDELIVERED_OBJECTS_SQL),
 ]
 
