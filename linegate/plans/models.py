@@ -9,8 +9,8 @@ UTC pick-up day of month is below 25 train; the rest test.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -39,8 +39,10 @@ def _fit_and_score(
     """Fit on the training days and score the rest.
 
     ``categorical`` columns are small non-negative integers (hour, weekday);
-    ``codes`` are arbitrary category values, indexed first.
+    ``codes`` are arbitrary category values, indexed first. The feature columns
+    are kept while the stages pass over them; one aggregate gives both scores.
     """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("_day_of_month") < TRAIN_BEFORE_DAY)
     test = rows.where(F.col("_day_of_month") >= TRAIN_BEFORE_DAY)
     indexed = [f"{c}_index" for c in codes]
@@ -52,12 +54,15 @@ def _fit_and_score(
         VectorAssembler(inputCols=numeric + encoded, outputCol="features", handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol=label, solver="normal", regParam=1e-6),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction")
-    rmse = evaluator.setMetricName("rmse").evaluate(scored)
-    r2 = evaluator.setMetricName("r2").evaluate(scored)
-    return train.count(), test.count(), rmse, r2
+    try:
+        model = Pipeline(stages=stages).fit(train)
+        squared_error = F.avg(F.pow(F.col(label) - F.col("prediction"), F.lit(2.0)))
+        scores = model.transform(test).agg(
+            F.count(F.lit(1)), F.sqrt(squared_error), 1 - F.try_divide(squared_error, F.var_pop(label))
+        )
+        return model.stages[-1].summary.numInstances, *scores.first()
+    finally:
+        rows.unpersist()
 
 
 def _result(spark, values: tuple[int, int, float, float], rmse_name: str) -> DataFrame:
