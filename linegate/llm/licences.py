@@ -173,8 +173,9 @@ def _prose(docs: DataFrame) -> DataFrame:
     chance = F.xxhash64("doc_id", F.lit("prose")).bitwiseAND(0x7FFFFFFF) / float(1 << 31)
     some = docs.where((chance < PROSE_DOCUMENTS / max(docs.count(), 1)) & (F.octet_length("text") <= LONGEST))
     lines = some.select(F.explode(F.split("text", "\n")).alias("line")).select(word_pairs(F.col("line")).alias("pairs"))
-    templates = chain.from_iterable(_template_pairs(docs.sparkSession).values())
-    unlike = [F.size(F.array_intersect("pairs", F.lit(t))) < LIKE_TEMPLATE * len(t) for t in templates]
+    others = _notices(docs.sparkSession, [(UNKNOWN, text) for text in OTHER_NOTICES]).select(word_pairs(F.col("text")))
+    known = chain(chain.from_iterable(_template_pairs(docs.sparkSession).values()), (pairs for pairs, in others.collect()))
+    unlike = [F.size(F.array_intersect("pairs", F.lit(t))) < LIKE_TEMPLATE * len(t) for t in known]
     return lines.where(reduce(Column.__and__, unlike)).select(F.lit(PROSE), "pairs", F.lit(False))
 
 
