@@ -29,6 +29,8 @@ _QUOTED = r'"(?:[^"]++|"")*+"?'
 TOKEN_PATTERN = rf',({_QUOTED}[^,]*+|[^,]*+)'
 # Parts of one quoted raw field: inner text and the text after the closing quote.
 QUOTED_FIELD_PATTERN = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
+# A quoted raw field whose quote never closes.
+OPEN_QUOTE_PATTERN = r'\A"(?:[^"]++|"")*+\z'
 # A line whose trailing carriage returns sit inside an unclosed quote.
 ENDS_IN_OPEN_QUOTE_PATTERN = rf'\A(?:(?:{_QUOTED})?+[^,]*+,)*+"(?:[^"]++|"")*+\z'
 # A carriage return outside quotes (trailing ones already removed).
@@ -71,3 +73,17 @@ def has_oversized_field(body: Column, tokens: Column) -> Column:
         F.length(body) > FIELD_LIMIT,
         F.exists(tokens, lambda t: F.length(field_value(t)) > FIELD_LIMIT),
     ).otherwise(F.lit(False))
+
+
+def in_order(line: Column, places: Column, count: int) -> Column:
+    """The line with its fields at ``places`` (``count`` positions from 0) in that order, surplus fields left out.
+
+    A line with fewer than ``count`` fields, or one that breaks the rules above,
+    stays as it is.
+    """
+    body = line_body(line)
+    tokens = raw_tokens(body)
+    # A quote that never closes would take in the fields that now follow it.
+    closed = F.transform(tokens, lambda t: F.when(t.rlike(OPEN_QUOTE_PATTERN), F.concat(t, F.lit('"'))).otherwise(t))
+    whole = (F.size(tokens) >= count) & ~has_cr_outside_quotes(body) & ~has_oversized_field(body, tokens)
+    return F.when(whole, F.array_join(F.transform(places, lambda p: F.get(closed, p)), ",")).otherwise(line)

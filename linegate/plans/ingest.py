@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linegate.operators import classify
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
@@ -100,36 +101,60 @@ def ingest_lines(
     """
     if on_unloadable not in (FAIL, QUARANTINE):
         raise ValueError(f"on_unloadable must be {FAIL!r} or {QUARANTINE!r}")
-    spark = numbered.sparkSession
-    valid_schema = schema.table_schema()
-    for name in extra:
-        valid_schema = valid_schema.add(name, "string")
-    # Refuse mismatched targets before reading anything.
-    for table, wanted in ((valid_table, valid_schema), (invalid_table, REJECTS_SCHEMA)):
-        if spark.catalog.tableExists(table):
-            check_same_columns(spark.table(table).schema, wanted, table)
-
+    check_targets(numbered.sparkSession, valid_table, invalid_table, schema, extra)
     slim, data = classify_data_lines(numbered, schema, extra)
     try:
-        if on_unloadable == FAIL:
-            unloadable = classify.unloadable_lines(data)
-            bad = unloadable.count()
-            if bad:
-                raise UnloadableRowsError(unloadable, bad)
-            reject_kinds = PARSER_KINDS
-        else:
-            reject_kinds = PARSER_KINDS + LOAD_KINDS
-        ensure_table(spark, valid_table, valid_schema, valid_location)
-        ensure_table(spark, invalid_table, REJECTS_SCHEMA, invalid_location)
-        append_table(classify.loadable_rows(data, schema, keep=extra), valid_table)
-        rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
-        append_table(rejects, invalid_table)
-        counts = data.agg(
-            F.count_if(F.col(classify.ERROR_KIND).isNull()).alias("valid"),
-            F.count_if(F.col(classify.ERROR_KIND).isin(*reject_kinds)).alias("invalid"),
-        ).first()
+        return append_sides(
+            data, valid_table, invalid_table, on_unloadable=on_unloadable, schema=schema,
+            valid_location=valid_location, invalid_location=invalid_location, extra=extra,
+        )
     finally:
         slim.unpersist()
+
+
+def valid_table_schema(schema: LineSchema, extra: tuple[str, ...] = ()) -> T.StructType:
+    """The schema's columns, then ``extra`` string columns."""
+    return T.StructType([*schema.table_schema().fields, *[T.StructField(name, T.StringType()) for name in extra]])
+
+
+def check_targets(
+    spark: SparkSession, valid_table: str, invalid_table: str, schema: LineSchema, extra: tuple[str, ...] = ()
+) -> None:
+    """Refuse existing tables with other columns; called before anything is read."""
+    for table, wanted in ((valid_table, valid_table_schema(schema, extra)), (invalid_table, REJECTS_SCHEMA)):
+        if spark.catalog.tableExists(table):
+            check_same_columns(spark.table(table).schema, wanted, table)
+
+
+def append_sides(
+    data: DataFrame,
+    valid_table: str,
+    invalid_table: str,
+    *,
+    on_unloadable: str,
+    schema: LineSchema = TAXI_TRIPS,
+    valid_location: str | None = None,
+    invalid_location: str | None = None,
+    extra: tuple[str, ...] = (),
+) -> IngestResult:
+    """Append classified data lines, which the caller has persisted, to the two tables."""
+    reject_kinds = PARSER_KINDS
+    if on_unloadable == FAIL:
+        unloadable = classify.unloadable_lines(data)
+        if bad := unloadable.count():
+            raise UnloadableRowsError(unloadable, bad)
+    else:
+        reject_kinds += LOAD_KINDS
+    spark = data.sparkSession
+    ensure_table(spark, valid_table, valid_table_schema(schema, extra), valid_location)
+    ensure_table(spark, invalid_table, REJECTS_SCHEMA, invalid_location)
+    append_table(classify.loadable_rows(data, schema, keep=extra), valid_table)
+    rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
+    append_table(rejects, invalid_table)
+    counts = data.agg(
+        F.count_if(F.col(classify.ERROR_KIND).isNull()).alias("valid"),
+        F.count_if(F.col(classify.ERROR_KIND).isin(*reject_kinds)).alias("invalid"),
+    ).first()
     return IngestResult(valid_table, invalid_table, int(counts["valid"]), int(counts["invalid"]))
 
 
@@ -171,6 +196,18 @@ def relative_object_name(folder: str) -> F.Column:
     return F.substring(path, start, F.length(path))
 
 
+def folders_of(objects: DataFrame) -> list[str]:
+    """The folders that hold ``objects.object_name``, without those inside another one.
+
+    They go to the driver, which lists their files to plan the read anyway.
+    """
+    parent = F.regexp_extract("object_name", r"(?s)\A(.*)/", 1)
+    found = {name for (name,) in objects.select(parent).distinct().collect()}
+    if "" in found:
+        return [""]
+    return sorted(f for f in found if not any(f[:i] in found for i, sign in enumerate(f) if sign == "/"))
+
+
 def ingest_objects(
     spark: SparkSession,
     folder: str,
@@ -185,14 +222,16 @@ def ingest_objects(
 ) -> IngestResult:
     """Ingest only the files of ``folder`` named in ``objects.object_name``.
 
-    Valid rows carry ``object_name``. Lines are numbered straight off the scan
-    and then kept by a semi-join on the object name (broadcast when the names
-    take few bytes, which are summed first).
+    Valid rows carry ``object_name``. Only the folders that hold such a file
+    are read. Lines are numbered straight off the scan and then kept by a
+    semi-join on the object name (broadcast when the names take few bytes,
+    which are summed first).
     """
-    df = line_source.scan_text(spark, folder)
+    wanted = objects.select("object_name").distinct().persist()
+    paths = [f"{folder.rstrip('/')}/{below}".rstrip("/") for below in folders_of(wanted)]
+    df = line_source.scan_text(spark, [line_source.literal_path(p) for p in paths] or folder)
     line_source.require_files(df, folder)
     numbered = line_source.numbered_lines(df).withColumn("object_name", relative_object_name(folder))
-    wanted = objects.select("object_name").distinct().persist()
     size = wanted.agg(F.sum(F.octet_length("object_name") + 16)).first()[0] or 0
     chosen = numbered.join(line_source.broadcast_if_small(wanted, size), "object_name", "left_semi")
     try:

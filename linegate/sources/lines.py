@@ -16,6 +16,8 @@ broadcast if their size, which follows from the number of files, allows it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the signs of glob patterns taken as they are."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def require_files(df: DataFrame, path) -> int:
     """Number of input files; fails when there is none.
 

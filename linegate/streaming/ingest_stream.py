@@ -24,7 +24,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linegate.operators import classify
-from linegate.plans.ingest import FAIL, QUARANTINE, UnloadableRowsError, classify_data_lines, relative_object_name
+from linegate.plans.ingest import (
+    FAIL,
+    QUARANTINE,
+    UnloadableRowsError,
+    classify_data_lines,
+    relative_object_name,
+    valid_table_schema,
+)
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
 from linegate.sinks.tables import ensure_table, overwrite_partition, table_location
 from linegate.sources import lines as line_source
@@ -147,6 +154,77 @@ def start_ingest_stream(
     return writer.start()
 
 
+FAILURES_SCHEMA = T.StructType(
+    [
+        T.StructField("object_name", T.StringType()),
+        T.StructField(classify.RAW_LINE, T.StringType()),
+        T.StructField(classify.ERROR_KIND, T.StringType()),
+        T.StructField(classify.ERROR_COLUMN, T.StringType()),
+    ]
+)
+
+
+def whole_files_batch_writer(
+    valid_table: str, invalid_table: str, failures_table: str, folder: str, schema: LineSchema = TAXI_TRIPS
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that loads each file of a micro-batch in full or not at all."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        slim, data = classify_data_lines(number_batch(batch), schema)
+        try:
+            named = data.withColumn("object_name", relative_object_name(folder))
+            unloadable = classify.unloadable_lines(named, keep=["object_name"])
+            _overwrite_batch(unloadable, failures_table, batch_id)
+            failed = unloadable.select("object_name").distinct()
+            size = failed.agg(F.sum(F.octet_length("object_name") + 16)).first()[0] or 0
+            loaded = named.join(line_source.broadcast_if_small(failed, size), "object_name", "left_anti")
+            _overwrite_batch(classify.loadable_rows(loaded, schema, keep=["object_name"]), valid_table, batch_id)
+            _overwrite_batch(classify.invalid_lines(loaded), invalid_table, batch_id)
+        finally:
+            slim.unpersist()
+
+    return write
+
+
+def start_whole_file_ingest(
+    spark: SparkSession,
+    folder: str,
+    valid_table: str,
+    invalid_table: str,
+    failures_table: str,
+    checkpoint: str,
+    *,
+    valid_location: str | None = None,
+    invalid_location: str | None = None,
+    failures_location: str | None = None,
+    schema: LineSchema = TAXI_TRIPS,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start ingesting files arriving in ``folder``, each as a load of its own that fails on an unloadable line.
+
+    Nothing of a failed file reaches the valid or the invalid table. Its
+    unloadable lines go to ``failures_table``, and the stream goes on with the
+    other files. Valid rows carry ``object_name``, the file's path below ``folder``.
+    """
+    targets = [
+        (valid_table, valid_table_schema(schema, ("object_name",)), valid_location),
+        (invalid_table, REJECTS_SCHEMA, invalid_location),
+        (failures_table, FAILURES_SCHEMA, failures_location),
+    ]
+    for table, columns, location in targets:
+        ensure_table(spark, table, with_batch_id(columns), location, partition_by=[BATCH_ID])
+        claim_table(spark, table, checkpoint)
+    writer = (
+        arriving_lines(spark, folder, max_files_per_trigger)
+        .writeStream.foreachBatch(whole_files_batch_writer(valid_table, invalid_table, failures_table, folder, schema))
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def with_batch_id(struct: T.StructType) -> T.StructType:
     return T.StructType(list(struct.fields) + [T.StructField(BATCH_ID, T.LongType(), True)])
 
