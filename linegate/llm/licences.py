@@ -1,11 +1,13 @@
 """Finds licence notices in documents and names the licence family.
 
 A paragraph is judged by a logistic regression over its word pairs, trained on
-notices of known families, on notices of other licences and on prose. The model
-is sparse: a paragraph without any word pair that speaks for a licence is prose,
-which settles nearly all of them. A family is confirmed by comparing the
-paragraph with the family's templates; notices below the calibrated probability,
-or too unlike every template, are reported as ``unknown``.
+notices of known families, on notices of other licences and on prose. Notices
+are whole sentences and the licences' names, long and short, in the phrases that
+usually carry them, such as SPDX tags. The model is sparse: a paragraph without
+any word pair that speaks for a licence is prose, which settles nearly all of
+them. A family is confirmed by comparing the paragraph with the family's
+templates; notices below the calibrated probability, or too unlike every
+template, are reported as ``unknown``.
 
 Everything runs as DataFrame operations. The documents are read once and never
 shuffled.
@@ -13,8 +15,8 @@ shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import chain
+import json
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -67,7 +69,94 @@ OTHER_NOTICES = [
     "This material is licensed under our terms of use.",
     "Licensed under the terms of a written agreement with the owner.",
     "Use of this software is governed by the license agreement.",
+    "SPDX-License-Identifier",
 ]
+#: Names by licence family that state it wherever they stand.
+NAMES = {
+    "AGPL": ["GNU Affero General Public License", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later", "AGPLv3", "GNU AGPL"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License Version 2.0", "Apache-2.0", "Apache 2"],
+    "Artistic": ["Artistic License 2.0", "Artistic-2.0", "Artistic-1.0"],
+    "BSD": ["BSD-3-Clause", "BSD-2-Clause", "BSD 3-Clause License", "BSD 2-Clause License", "New BSD License",
+            "Simplified BSD License", "0BSD"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License 1.0", "BSL-1.0"],
+    "CC-BY": ["creativecommons.org/licenses/by/4.0", "CC BY 4.0", "CC BY 3.0", "CC-BY",
+              "Creative Commons Attribution 4.0 International", "Creative Commons Attribution 3.0 Unported",
+              "Creative Commons Attribution License"],
+    "CC-BY-NC": ["creativecommons.org/licenses/by-nc/4.0", "CC BY-NC 4.0", "CC BY-NC 3.0", "CC-BY-NC",
+                 "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "CC-BY-NC-ND": ["creativecommons.org/licenses/by-nc-nd/4.0", "CC BY-NC-ND 4.0", "CC BY-NC-ND 3.0", "CC-BY-NC-ND",
+                    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"],
+    "CC-BY-NC-SA": ["creativecommons.org/licenses/by-nc-sa/4.0", "CC BY-NC-SA 4.0", "CC BY-NC-SA 3.0", "CC-BY-NC-SA",
+                    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
+    "CC-BY-ND": ["creativecommons.org/licenses/by-nd/4.0", "CC BY-ND 4.0", "CC BY-ND 3.0", "CC-BY-ND",
+                 "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-SA": ["creativecommons.org/licenses/by-sa/4.0", "CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA",
+                 "Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC0": ["creativecommons.org/publicdomain/zero/1.0", "CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero"],
+    "CDDL": ["Common Development and Distribution License", "CDDL-1.0", "CDDL-1.1"],
+    "EPL": ["Eclipse Public License", "Eclipse Public License 2.0", "EPL-2.0", "EPL-1.0"],
+    "EUPL": ["European Union Public Licence", "EUPL-1.2", "EUPL-1.1", "EUPL"],
+    "GFDL": ["GNU Free Documentation License", "GFDL-1.3", "GFDL-1.3-or-later", "GFDL"],
+    "GPL": ["GNU General Public License", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-2.0", "GPL-2.0-only",
+            "GPL-2.0-or-later", "GPLv3", "GPLv2", "GPL v3", "GPL v2", "GNU GPL"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL-3.0", "LGPL-3.0-only",
+             "LGPL-3.0-or-later", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPLv3", "LGPLv2", "GNU LGPL"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL": ["Mozilla Public License", "Mozilla Public License 2.0", "MPL-2.0", "MPL-1.1"],
+    "ODbL": ["Open Database License", "Open Data Commons Open Database License", "ODbL-1.0", "ODbL"],
+    "OFL": ["SIL Open Font License", "SIL Open Font License 1.1", "OFL-1.1"],
+    "PSF": ["Python Software Foundation License", "PSF-2.0", "PSF License"],
+    "Unlicense": ["Unlicense", "The Unlicense"],
+    "WTFPL": ["WTFPL"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
+}
+LONE_NAMES = sorted({name.lower() for names in NAMES.values() for name in names if name.isalnum()})
+#: Names with other meanings, which state a licence only in one of the phrases.
+SHORT_NAMES = {
+    "Apache-2.0": ["Apache"], "Artistic": ["Artistic"], "BSD": ["BSD"], "BSL-1.0": ["Boost"], "GPL": ["GPL"], "ISC": ["ISC"],
+    "LGPL": ["LGPL"], "AGPL": ["AGPL"], "MIT": ["MIT"], "MPL": ["MPL"], "OFL": ["OFL"], "Zlib": ["Zlib"],
+}
+#: Words next to a name that make it a notice.
+BESIDE = ["Identifier: {}", "License: {}", "Licence: {}", "{} license", "{} licence", "{} licensed", "licensed {}", "under {}"]
+#: Phrases that carry a name.
+PHRASES = [
+    "SPDX-License-Identifier: {}",
+    "Licensed under {}",
+    "Licensed under the {} license",
+    "Released under the {} licence",
+    "Distributed under the terms of the {}",
+    "This project is licensed under the {} - see the LICENSE file for details",
+    "Available under {}",
+]
+#: Names of no family.
+OTHER_NAMES = ["Proprietary", "Commercial", "Custom", "LicenseRef-Vendor", "Example-1.0", "Sample Public License", "NONE"]
+#: Sentences that share words with notices and are none; their word pairs alone never make a notice.
+PROSE_LINES = [
+    "The license to dream is free, and we have the license to try.",
+    "They lost the driver license and the fishing license on the way.",
+    "The license fee was paid in June, under the terms of the contract.",
+    "Under the terms of the treaty the river is open to all, see the map for details.",
+    "The film was shown under a grey sky and distributed in three countries.",
+    "It was released in May and is available in the shop and the library too.",
+    "This project is late, and this work is hard.",
+    "The code is available and the documentation is in the file.",
+    "This file is the first of two; the source is a table of the results.",
+    "Prices rose by 4.0 percent, from 2.0 to 3.0, and fell by 3.0 or 1.0 later.",
+    "Version 2.0 of the game and version 3 of the book are out, version 1.1 is not.",
+    "She studied at MIT and works at the MIT lab.",
+    "The Apache helicopter flew under the bridge, the boost came later.",
+    "The general public was not permitted to enter without a ticket.",
+    "The software foundation and the union met in the European capital.",
+    "A copy of the letter is in the box, with any part of this story.",
+    "The creative team has a common goal, and any person is welcome free of charge.",
+    "All rights and duties of the owner are in the agreement with the city.",
+    "The identifier is printed on the back of the card.",
+    "The letters were signed by NC, by ND and by SA.",
+    "You can use the bridge and the road in the summer, with or without a guide.",
+]
+#: Training paragraphs made of each name in each phrase.
+PHRASE_VARIANTS = 5
 #: Training paragraphs made of each notice, and documents whose paragraphs stand for prose.
 VARIANTS = 40
 PROSE_DOCUMENTS = 300
@@ -78,15 +167,22 @@ MISSED = 0.01
 
 
 def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case; words are runs of letters and digits."""
+    """The distinct pairs of neighbouring words, in lower case; words are runs of letters and digits.
+
+    Names of a single word that state a licence wherever they stand are added as they are.
+    """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def neighbours(w: Column) -> Column:
         before, after = F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w))
         return F.zip_with(before, after, lambda a, b: F.concat_ws(" ", a, b))
 
-    # As a lambda's argument the words are split once, however often they are used.
-    return F.array_distinct(F.get(F.transform(F.array(words), neighbours), F.lit(0)))
+    return F.array_distinct(_once(words, lambda w: F.concat(neighbours(w), F.filter(w, lambda x: x.isin(LONE_NAMES)))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; as a lambda's argument the value is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -95,17 +191,18 @@ def scan(docs: DataFrame) -> DataFrame:
     Returns doc_id, paragraph (its number in the document, from 0), notice (its
     text), family (``unknown`` for licences without a template), probability of
     the family and template_share, how much of the closest template the notice
-    holds. A paragraph is a line. Null and empty texts have none; repeated rows
-    are reported each.
+    holds. A paragraph is a line. A licence without a template is noticed by the
+    words around its name, so ``License:`` before a name of no family is not enough.
+    Null and empty texts have none; repeated rows are reported each.
     """
     model = train(docs)
     names = model["classes"]
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "notice"))
-    cues = [pair for pair, w in model["weights"].items() if max(w) > 0]
-    paired = lines.withColumn("pairs", word_pairs(F.col("notice"))).where(F.arrays_overlap("pairs", F.lit(cues)))
-    weights = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in model["weights"].items()))
+    cues = [pair for pair, w in model["weights"].items() if max(w) > 0 and pair not in model["common"]]
+    paired = lines.withColumn("pairs", word_pairs(F.col("notice"))).where(F.exists("pairs", lambda pair: pair.isin(cues)))
+    weights = _constant(model["weights"], "map<string, array<double>>")
     score = F.aggregate(
-        F.array_intersect("pairs", F.lit([*model["weights"]])),
+        F.filter("pairs", lambda pair: pair.isin([*model["weights"]])),
         F.lit(model["intercepts"]),
         lambda total, pair: F.zip_with(total, F.element_at(weights, pair), lambda a, b: a + b),
     )
@@ -117,12 +214,11 @@ def scan(docs: DataFrame) -> DataFrame:
         "doc_id", "paragraph", "notice", "pairs",
         F.element_at(F.lit(names), best).alias("likeliest"), (F.array_max("odds") / total).alias("probability"),
     )
-    share = F.lit(0.0)
-    for family, templates in _template_pairs(docs.sparkSession).items():
-        shares = [F.size(F.array_intersect("pairs", F.lit(t))) / len(t) for t in templates]
-        share = F.when(F.col("likeliest") == family, F.array_max(F.array(*shares))).otherwise(share)
+    by_family = _constant(_template_pairs(docs.sparkSession), "map<string, array<array<string>>>")
+    templates = F.element_at(by_family, F.col("likeliest"))
+    closest = _once(F.col("pairs"), lambda pairs: F.array_max(F.transform(templates, lambda t: _share(pairs, t))))
     confirmed = (F.col("template_share") >= LIKE_TEMPLATE) & (F.col("probability") >= model["least"])
-    return judged.withColumn("template_share", share).select(
+    return judged.withColumn("template_share", F.coalesce(closest, F.lit(0.0))).select(
         "doc_id", "paragraph", "notice",
         F.when(confirmed, F.col("likeliest")).otherwise(UNKNOWN).alias("family"), "probability", "template_share",
     )
@@ -132,11 +228,12 @@ def train(docs: DataFrame) -> dict:
     """Fit the classifier; prose comes from a bounded sample of the documents' own paragraphs.
 
     Returns the classes without prose, their intercepts and word pair weights
-    relative to prose, and the least probability at which a family is trusted.
+    relative to prose, the word pairs that prose is known to have too, and the
+    least probability at which a family is trusted.
     """
     notices = _training_notices(docs.sparkSession)
     vectorizer = CountVectorizer(inputCol="pairs", outputCol="features", binary=True, vocabSize=4096).fit(notices)
-    names = [PROSE, UNKNOWN, *TEMPLATES]
+    names = [PROSE, UNKNOWN, *NAMES]
     label = (F.array_position(F.lit(names), F.col("family")) - 1).cast("double")
     rows = vectorizer.transform(notices.union(_prose(docs))).withColumn("label", label).coalesce(4).cache()
     regression = LogisticRegression(family="multinomial", regParam=0.0005, elasticNetParam=0.5, maxIter=60)
@@ -147,25 +244,52 @@ def train(docs: DataFrame) -> dict:
     matrix, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
     relative = (matrix[1:] - matrix[0]).round(6)
     weights = {p: relative[:, i].tolist() for i, p in enumerate(vectorizer.vocabulary) if relative[:, i].any()}
+    lines = _notices(docs.sparkSession, [(PROSE, text, "") for text in PROSE_LINES]).select(word_pairs(F.col("text")))
     return {
         "classes": names[1:], "weights": weights, "least": least,
+        "common": {pair for pairs, in lines.collect() for pair in pairs},
         "intercepts": (intercepts[1:] - intercepts[0]).tolist(),
     }
 
 
-def _notices(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    families, texts = (F.lit([n[k] for n in notices]) for k in (0, 1))
-    rows = F.explode(F.arrays_zip(families.alias("family"), texts.alias("text"))).alias("notice")
-    return spark.range(1).select(rows).select("notice.family", "notice.text")
+def _constant(value: object, kind: str) -> Column:
+    """A literal of nested values, sent as one text instead of one call for each value."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _share(pairs: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(pairs, template)) / F.size(template)
+
+
+def _notices(spark: SparkSession, notices: list[tuple[str, str, str]]) -> DataFrame:
+    """Rows of family, text and the name that the text carries (empty if it is a sentence of its own)."""
+    rows = _constant([dict(zip(("family", "text", "name"), n, strict=True)) for n in notices],
+                     "array<struct<family: string, text: string, name: string>>")
+    return spark.range(1).select(F.inline(rows))
+
+
+def _named(phrases: list[str], names: dict[str, list[str]]) -> list[tuple[str, str, str]]:
+    return [(family, p.format(name), name) for family, found in names.items() for name in found for p in phrases]
 
 
 def _training_notices(spark: SparkSession) -> DataFrame:
-    """Variants (family, pairs, held_out) of all notices: each but the first lacks about an eighth of the words."""
-    known = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
-    notices = _notices(spark, known + [(UNKNOWN, text) for text in OTHER_NOTICES])
-    variants = notices.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
-    kept = F.filter(F.split("text", " "), lambda w: (F.col("n") == 0) | (F.pmod(F.xxhash64(w, "n"), F.lit(8)) > 0))
-    return variants.select("family", word_pairs(F.array_join(kept, " ")).alias("pairs"), (F.col("n") % 5 == 4).alias("held_out"))
+    """Variants (family, pairs, held_out) of all notices: each but the first lacks about an eighth of the words.
+
+    A name is never left out of the phrase that carries it, as nothing else tells the family.
+    """
+    sentences = [(family, text, "") for family, texts in TEMPLATES.items() for text in texts]
+    sentences += [(UNKNOWN, text, "") for text in OTHER_NOTICES] + [(PROSE, text, "") for text in PROSE_LINES]
+    phrases = [*PHRASES, *BESIDE]
+    named = _named(["{}", *phrases], NAMES) + _named(phrases, SHORT_NAMES) + _named(PHRASES, {UNKNOWN: OTHER_NAMES})
+    count = F.when(F.col("name") == "", VARIANTS).otherwise(PHRASE_VARIANTS)
+    variants = _notices(spark, sentences + named).withColumn("n", F.explode(F.sequence(F.lit(0), count - 1)))
+
+    def stays(w: Column) -> Column:
+        return (F.col("n") == 0) | F.array_contains(F.split("name", " "), w) | (F.pmod(F.xxhash64(w, "n"), F.lit(8)) > 0)
+
+    kept = F.filter(F.split("text", " "), stays)
+    pairs = word_pairs(F.array_join(kept, " ")).alias("pairs")
+    return variants.select("family", pairs, (F.col("n") % 5 == 4).alias("held_out")).where(F.size("pairs") > 0)
 
 
 def _prose(docs: DataFrame) -> DataFrame:
@@ -173,15 +297,23 @@ def _prose(docs: DataFrame) -> DataFrame:
     chance = F.xxhash64("doc_id", F.lit("prose")).bitwiseAND(0x7FFFFFFF) / float(1 << 31)
     some = docs.where((chance < PROSE_DOCUMENTS / max(docs.count(), 1)) & (F.octet_length("text") <= LONGEST))
     lines = some.select(F.explode(F.split("text", "\n")).alias("line")).select(word_pairs(F.col("line")).alias("pairs"))
-    others = _notices(docs.sparkSession, [(UNKNOWN, text) for text in OTHER_NOTICES]).select(word_pairs(F.col("text")))
-    known = chain(chain.from_iterable(_template_pairs(docs.sparkSession).values()), (pairs for pairs, in others.collect()))
-    unlike = [F.size(F.array_intersect("pairs", F.lit(t))) < LIKE_TEMPLATE * len(t) for t in known]
-    return lines.where(reduce(Column.__and__, unlike)).select(F.lit(PROSE), "pairs", F.lit(False))
+    known = [pairs for templates in _template_pairs(docs.sparkSession, others=True).values() for pairs in templates]
+    cues, templates = sorted({pair for pairs in known for pair in pairs}), _constant(known, "array<array<string>>")
+
+    def like_notice(pairs: Column) -> Column:
+        # Most lines share no pair with any notice, which is quicker to see than how much of each they hold.
+        return F.exists(pairs, lambda p: p.isin(cues)) & F.exists(templates, lambda t: _share(pairs, t) >= LIKE_TEMPLATE)
+
+    return lines.where(~_once(F.col("pairs"), like_notice)).select(F.lit(PROSE), "pairs", F.lit(False))
 
 
-def _template_pairs(spark: SparkSession) -> dict[str, list[list[str]]]:
-    texts = [(family, text) for family, templates in TEMPLATES.items() for text in templates]
-    found: dict[str, list[list[str]]] = {family: [] for family in TEMPLATES}
-    for family, pairs in _notices(spark, texts).select("family", word_pairs(F.col("text"))).collect():
-        found[family].append(pairs)
+def _template_pairs(spark: SparkSession, others: bool = False) -> dict[str, list[list[str]]]:
+    """Word pairs of what confirms each family, and with ``others`` of what marks a notice of no family."""
+    texts = [(family, text, "") for family, templates in TEMPLATES.items() for text in templates]
+    texts += _named(["{}", *BESIDE], NAMES) + _named(BESIDE, SHORT_NAMES)
+    if others:
+        texts += [(UNKNOWN, text, "") for text in OTHER_NOTICES]
+    found: dict[str, list[list[str]]] = {}
+    for family, pairs in _notices(spark, texts).select("family", word_pairs(F.col("text"))).distinct().collect():
+        found.setdefault(family, []).append(pairs)
     return found

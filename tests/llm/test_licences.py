@@ -22,6 +22,30 @@ def test_names_the_family_of_notices(spark):
     ]
 
 
+def test_names_licences_in_other_wordings(spark):
+    # Made-up notices; none is a sentence that the classifier learns from.
+    notices = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-only": "GPL",
+        " * SPDX-License-Identifier: BSD-3-Clause */": "BSD",
+        "SPDX-License-Identifier: Foo-9.9": "unknown",
+        '"license": "MIT",': "MIT",
+        "Photos: CC0 1.0 Universal": "CC0",
+        "Everything here is GPLv3, folks.": "GPL",
+        "Code: MIT licensed. Pictures: ask us.": "MIT",
+        "Everything here may be reused under CC BY-NC-SA 4.0, with thanks.": "CC-BY-NC-SA",
+        "See https://creativecommons.org/licenses/by/4.0/ for what you may do": "CC-BY",
+        "You may copy this package under the terms of the Eclipse Public License v2.0": "EPL",
+        "Released under the Acme License.": "unknown",
+    }
+    prose = [
+        "She works at MIT on free software for the general public.", "Prices increased by 4.0 percent in May.",
+        "He got his driving license in 1999 and lost it.", "The terms of the deal are available in the file.",
+    ]
+    rows = list(enumerate([*notices, *prose]))
+    assert found(spark, rows) == [(n, 0, family) for n, family in enumerate(notices.values())]
+
+
 def test_notices_in_documents_are_found_whole(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     stated = docs.selectExpr("doc_id", "explode(split(text, '\n')) line").where("line rlike '(?i)licen[sc]e'").count()
