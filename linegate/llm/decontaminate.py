@@ -3,7 +3,9 @@
 Spaced seeds find where to look: a fixed mask takes seven words out of a span of
 up to eleven and ignores the others. The three masks together match any 13 words
 of which up to two were replaced. Where the seed of a document equals one of an
-item, the two are laid side by side and compared word by word.
+item, the two are laid side by side and compared word by word. Scripts that put
+no spaces between words are compared character by character, over as many
+characters as the same number of words has.
 
 The benchmark is the stated query set. It is sent to the executors in blocks of
 bounded size, and the documents are read once per block and never shuffled.
@@ -11,6 +13,8 @@ bounded size, and the documents are read once per block and never shuffled.
 
 from __future__ import annotations
 
+import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -26,6 +30,15 @@ MASKS = ((0, 1, 5, 6, 7, 8, 9), (0, 1, 2, 4, 5, 9, 10), (0, 1, 2, 3, 4, 6, 7))
 #: An overlap is so many consecutive words of which this share is equal.
 OVERLAP = 13
 EQUAL = 0.8
+#: Shorter items must be found whole and unchanged; below so many words a copy cannot be told from chance.
+SHORTEST = 8
+#: Characters of scripts without spaces between words, by how many of them make a word: Chinese and Japanese; Thai, Lao,
+#: Burmese and Khmer.
+UNSPACED = {
+    2: "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+       "\uff66-\uff9f\U00020000-\U0003ffff",
+    4: "\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1780-\u17d3",
+}
 #: Bytes of benchmark text in a block.
 BLOCK_BYTES = 16_000_000
 #: Words of documents that are looked up at a time.
@@ -35,6 +48,12 @@ _FILTER_BITS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: ASCII signs other than letters and digits part words.
 _SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+#: So do spaces and punctuation of other scripts.
+_SIGNS = re.compile(
+    "[\u00a0\u00a1\u00ab\u00b7\u00bb\u00bf\u2000-\u200b\u2010-\u2029\u202f-\u205f\u3000-\u3003\u3008-\u3020\u3030\u30fb"
+    "\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+"
+)
+_CHARACTER = re.compile(f"[{''.join(UNSPACED.values())}]")
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -43,8 +62,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
     item_id, n_equal (equal words where the two lie side by side), first_word and
     end_word (that part of the document, in words). Words are taken in
-    lower case and parted by white space and ASCII punctuation. Items of fewer than 13 words are too short to tell a
-    copy from chance and match nothing, like null and empty texts.
+    lower case and parted by white space and punctuation; each character of a script
+    without spaces counts as one there. Items of fewer than 13 words match where
+    they stand whole and unchanged. Those of fewer than 8 are too short to tell a
+    copy from chance and match nothing, like null and empty texts; for these
+    lengths two Chinese or Japanese characters make a word, or four Thai ones.
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -74,11 +96,11 @@ class SeedIndex:
     """The seeds of some items, sorted, with a small filter before them."""
 
     def __init__(self, items: list[tuple[object, str]]):
-        hashed = [(item_id, word_hashes(text)) for item_id, text in items]
-        self.items = [(item_id, words) for item_id, words in hashed if len(words) >= OVERLAP]
+        hashed = [(item_id, word_hashes(text), *overlap_needed(text)) for item_id, text in items]
+        self.items = [item for item in hashed if item[2]]
         found = [
             (seeds, np.full(len(seeds), n), np.arange(len(seeds)))
-            for n, (_, words) in enumerate(self.items)
+            for n, (_, words, _, _) in enumerate(self.items)
             for seeds in seed_hashes(words)
         ]
         empty = (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
@@ -122,18 +144,38 @@ class SeedIndex:
         """Keep the items that overlap where they are laid beside the text, each at its best place."""
         best: dict[int, tuple[int, int, int]] = {}
         for owner, shift in alignments:
-            own = self.items[owner][1]
+            _, own, span, equal = self.items[owner]
             first, end = max(0, shift), min(len(words), shift + len(own))
-            if end - first < OVERLAP:
+            if end - first < span:
                 continue
             sums = np.cumsum(np.concatenate(([0], words[first:end] == own[first - shift : end - shift])))
-            if (sums[OVERLAP:] - sums[:-OVERLAP]).max() >= EQUAL * OVERLAP:
+            if (sums[span:] - sums[:-span]).max() >= equal:
                 best[owner] = max(best.get(owner, (0, 0, 0)), (int(sums[-1]), first, end))
         return [(self.items[owner][0], *match) for owner, match in sorted(best.items())]
 
 
+def split_words(text: str | None) -> list[bytes]:
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _CHARACTER.sub(r" \g<0> ", _SIGNS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(_SPACED).split()
+
+
+def overlap_needed(text: str | None) -> tuple[int, float]:
+    """How many consecutive words of an item must lie beside a document, and how many of them be equal.
+
+    Both are 0 for items that are too short.
+    """
+    count = len(split_words(text))
+    size = count - sum(len(re.findall(f"[{signs}]", text or "")) * (1 - 1 / n) for n, signs in UNSPACED.items())
+    if size < OVERLAP:
+        return (count, count) if size >= SHORTEST else (0, 0)
+    span = math.ceil(OVERLAP * count / size)
+    return span, EQUAL * span
+
+
 def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_SPACED).split()
+    words = split_words(text)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 

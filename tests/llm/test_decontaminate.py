@@ -22,13 +22,41 @@ def test_any_two_replaced_words_are_tolerated():
 
 def test_finds_copies_and_leaves_the_rest_alone(spark):
     text = " ".join(PASSAGE)
-    few = " ".join(PASSAGE[:9])
+    few, too_few = " ".join(PASSAGE[:9]), " ".join(PASSAGE[:7])
     docs = [
         (1, f"Some words, {text.upper()}! More."), (2, few), (3, None), (4, ""), (5, " ".join(reversed(PASSAGE))),
         (6, " ".join(f"{w} gap" for w in PASSAGE)), (7, text), (7, text), (8, "q1 " * 3000),
+        (9, too_few),
     ]
-    items = [(1, text), (2, None), (3, ""), (4, few), (5, text)]
-    assert overlaps(spark, docs, items) == {(1, 1), (1, 5), (7, 1), (7, 5)}
+    items = [(1, text), (2, None), (3, ""), (4, few), (5, text), (6, too_few)]
+    assert overlaps(spark, docs, items) == {(1, 1), (1, 4), (1, 5), (2, 4), (7, 1), (7, 4), (7, 5)}
+
+
+def test_short_items_match_whole_and_unchanged():
+    for size in range(8, 13):
+        words = PASSAGE[:size]
+        index = decontaminate.SeedIndex([(1, " ".join(words))])
+        texts = [" ".join(w) for w in (words, ["before", *words, "after"], words[1:], [*words[:-1], "other"], ["other", *words[1:]])]
+        assert [n for n, _ in index.matches(texts)] == [0, 1]
+
+
+def test_scripts_without_spaces():
+    # Made-up questions in Chinese, Japanese and Thai; the last two are too short to tell a copy from chance.
+    items = [
+        "如果一列火车每小时行驶六十公里，那么它需要多长时间才能到达三百公里以外的城市？",
+        "日本で一番高い山の名前と高さを答えてください。",
+        "รถไฟวิ่งด้วยความเร็วหกสิบกิโลเมตรต่อชั่วโมงจะใช้เวลานานเท่าใดจึงจะถึงเมืองที่อยู่ห่างออกไปสามร้อยกิโลเมตร",
+        "法国的首都是哪里？",
+        "เมืองหลวงของไทย",
+    ]
+    index = decontaminate.SeedIndex(list(enumerate(items)))
+    texts = [f"前文。{text}后文" for text in items] + [items[0].replace("火车", "汽车").replace("，", " "), items[0][:16]]
+    assert [(n, match[0]) for n, match in index.matches(texts)] == [(0, 0), (1, 1), (2, 2), (5, 0)]
+
+
+def test_punctuation_beyond_ascii_parts_words():
+    index = decontaminate.SeedIndex([(1, " ".join(PASSAGE))])
+    assert [n for n, _ in index.matches(["“" + "—".join(PASSAGE) + "”"])] == [0]
 
 
 def test_blocks_of_items_find_the_same(spark, monkeypatch):
