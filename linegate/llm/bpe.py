@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from linegate.llm.characters import WordFinder, lower
+
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a process remembers; when so many have gathered, it starts afresh.
 REMEMBERED = 200_000
@@ -69,7 +71,7 @@ class BytePairs:
         self.names = {i: name for name, i in chain(vocabulary.items(), special.items())}
         self.special = special
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split
-        self.find_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.find_words = WordFinder(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         letters = printable_bytes()
         self.inner = [vocabulary[c] for c in letters]
         self.last = [vocabulary[c + suffix] for c in letters]
@@ -89,8 +91,7 @@ class BytePairs:
         return " ".join(map(self.names.__getitem__, ids))
 
     def _encode_plain(self, text: str) -> list[int]:
-        # Each character is lowered by itself, so a capital sigma has one lower form everywhere.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = lower(unicodedata.normalize("NFC", text))
         known, found = self.known, []
         for word in self.find_words(text):
             ids = known.get(word)

@@ -6,6 +6,8 @@ and so on. Every job reads its whole table and returns its whole result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,19 @@ from linegate.llm import (
     quality,
     shards,
     simhash,
+    spelling,
     substrings,
+    token_counts,
+    vector_codes,
 )
-from linegate.llm.storage import read_texts
+from linegate.llm.storage import durable, read_texts
 
 #: A document is taken as good from this score on.
 GOOD = 0.7
+#: Most tokens that fit a training sequence.
+TOKEN_LIMIT = 1024
+#: A label that more than one in so many vectors share is totalled apart; there are never more such labels than this.
+COMMON_LABELS = 1000
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +128,38 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent word that each is a variant of."""
+    return spelling.spelling_variants(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for one training sequence."""
+    docs = _table(spark, tables_dir, "documents")
+    text = F.coalesce(docs.text, F.lit(""))
+    counted = docs.select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        token_counts.token_count(spark, text).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short code of every embedding with its error, and the error of all embeddings of the same label."""
+    found = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = durable(found.rows)
+    totals = rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    common = totals.where(F.col("n") * COMMON_LABELS > rows.count())
+    totals, common = totals.withColumnRenamed("label", "of_label"), common.withColumnRenamed("label", "of_label")
+    same_label = F.col("label").eqNullSafe(F.col("of_label"))
+    # Rows of a common label meet its total without a shuffle, so no task gets them all.
+    hot = rows.join(F.broadcast(common), same_label)
+    rest = rows.join(F.broadcast(common), same_label, "left_anti").join(totals, same_label)
+    return hot.union(rest).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_texts(spark, f"{tables_dir}/{name}.parquet")
 

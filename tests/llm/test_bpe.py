@@ -35,3 +35,12 @@ def test_documents_equal_the_library(spark, library, tables):
         coder = bpe.load(file.read())
     for text in texts:
         assert coder.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_every_character_is_split_and_lowered_as_by_the_library(library):
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        coder = bpe.load(file.read())
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b 1{c}2 " for c in letters[at : at + 64]) for at in range(0, len(letters), 64)]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert [coder.encode(t) for t in texts] == [e.ids for e in expected]
