@@ -104,27 +104,33 @@ def _trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_lines")
 
 
+def _trip_lines_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip lines, dealt over all cores if the table has fewer splits than that: parsing is most of the work."""
+    lines, cores = _trip_lines(spark, tables_dir), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def reject_summary_by_object(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_reports.object_outcomes(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv")).select(
+    return line_reports.object_outcomes(_trip_lines_to_parse(spark, tables_dir), _objects(spark, tables_dir, "trip_csv")).select(
         "object_name", "bucket", "lines", "data_lines", "loaded", "parser_rejects", "unloadable"
     )
 
 
 def reject_counts_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_reports.reject_counts_by_kind(_trip_lines(spark, tables_dir))
+    return line_reports.reject_counts_by_kind(_trip_lines_to_parse(spark, tables_dir))
 
 
 def reject_kinds_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_reports.reject_kinds_by_bucket(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
+    return line_reports.reject_kinds_by_bucket(_trip_lines_to_parse(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
 
 
 def reject_kind_trend_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_reports.reject_kind_trend_by_week(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
+    return line_reports.reject_kind_trend_by_week(_trip_lines_to_parse(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
 
 
 def reject_rate_by_bucket_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     objects = _objects(spark, tables_dir, "trip_csv")
-    outcomes = line_reports.object_outcomes(_trip_lines(spark, tables_dir), objects)
+    outcomes = line_reports.object_outcomes(_trip_lines_to_parse(spark, tables_dir), objects)
     return line_reports.reject_rate_by_bucket_day(outcomes, objects)
 
 
@@ -145,7 +151,7 @@ def redelivered_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_reports.late_trip_rows(_trip_lines(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
+    return line_reports.late_trip_rows(_trip_lines_to_parse(spark, tables_dir), _objects(spark, tables_dir, "trip_csv"))
 
 
 def text_object_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

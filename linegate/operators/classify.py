@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linegate.functions import csv_fields, numbers, timestamps
@@ -316,6 +316,17 @@ def rejected_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.where(F.col(ERROR_KIND).isNotNull()).select(*keep, RAW_LINE)
 
 
+def observe_outcomes(parsed: DataFrame) -> tuple[DataFrame, Observation]:
+    """``parsed`` and an observation that counts its lines by outcome while they are written."""
+    kind = F.col(ERROR_KIND)
+    outcomes = Observation()
+    return parsed.observe(
+        outcomes,
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(kind.isNull()).alias("loaded"),
+        *[F.count_if(kind == k).alias(k) for k in [*PARSER_KINDS, *LOAD_KINDS]],
+    ), outcomes
+
 
 def diagnose_lines(lines: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "value") -> DataFrame:
     """Every line with its first failure, or NULL error columns when it loads."""

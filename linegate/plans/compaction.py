@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from linegate.functions.timestamps import utc_month_text
+from linegate.sinks.tables import switch_table
 
 PICKUP_MONTH = "pickup_month"
 
@@ -22,16 +23,9 @@ def compact_by_month(
     them, so a run that fails leaves the table as it was. The former table stays
     in the catalog under the name that is returned, for the caller to drop.
     """
-    suffix = uuid.uuid4().hex[:8]
-    fresh, former = f"{table}_fresh_{suffix}", f"{table}_until_{suffix}"
+    fresh = f"{table}_fresh_{uuid.uuid4().hex[:8]}"
     time = F.col(time_column)
     rows = spark.table(table).drop(month).withColumn(month, F.when(time.isNotNull(), utc_month_text(time)))
     # Rebalancing aims at files of an even size: it splits large months and puts small ones together.
     rows.hint("rebalance", month).write.partitionBy(month).format("parquet").saveAsTable(fresh, path=location)
-    spark.sql(f"ALTER TABLE {table} RENAME TO {former}")
-    try:
-        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
-    except Exception:
-        spark.sql(f"ALTER TABLE {former} RENAME TO {table}")
-        raise
-    return former
+    return switch_table(spark, table, fresh)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from linegate.operators import classify
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
-from linegate.sinks.tables import append_table, check_same_columns, ensure_table
+from linegate.sinks.tables import append_table, check_same_columns, ensure_table, replace_table
 from linegate.sources import lines as line_source
 
 FAIL = "fail"
@@ -148,14 +148,12 @@ def append_sides(
     spark = data.sparkSession
     ensure_table(spark, valid_table, valid_table_schema(schema, extra), valid_location)
     ensure_table(spark, invalid_table, REJECTS_SCHEMA, invalid_location)
-    append_table(classify.loadable_rows(data, schema, keep=extra), valid_table)
+    counted, outcomes = classify.observe_outcomes(data)
+    append_table(classify.loadable_rows(counted, schema, keep=extra), valid_table)
     rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
     append_table(rejects, invalid_table)
-    counts = data.agg(
-        F.count_if(F.col(classify.ERROR_KIND).isNull()).alias("valid"),
-        F.count_if(F.col(classify.ERROR_KIND).isin(*reject_kinds)).alias("invalid"),
-    ).first()
-    return IngestResult(valid_table, invalid_table, int(counts["valid"]), int(counts["invalid"]))
+    counts = outcomes.get
+    return IngestResult(valid_table, invalid_table, counts["loaded"], sum(counts[kind] for kind in reject_kinds))
 
 
 def ingest_csv(
@@ -285,13 +283,9 @@ def replay_rejects(rejects: DataFrame, valid_table: str, schema: LineSchema = TA
     return recovered
 
 
-def dedupe_table(spark: SparkSession, table: str) -> None:
-    """Replace a table's rows with its distinct rows.
+def dedupe_table(spark: SparkSession, table: str) -> str:
+    """Replace a table's rows with its distinct rows; a failed run leaves the table as it was.
 
-    The distinct rows are checkpointed first (the session's checkpoint folder)
-    because the overwrite replaces the files they are read from.
+    Returns the name under which the former table stays in the catalog.
     """
-    from linegate.sinks.tables import overwrite_table
-
-    distinct = spark.table(table).dropDuplicates().checkpoint(eager=True)
-    overwrite_table(distinct, table)
+    return replace_table(spark.table(table).dropDuplicates(), table)

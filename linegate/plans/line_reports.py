@@ -36,25 +36,21 @@ def classified_data_lines(lines: DataFrame, schema: LineSchema = TAXI_TRIPS, lin
 
 def object_outcomes(lines: DataFrame, objects: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:
     """Per listed object: lines, data lines, loaded, parser rejects and unloadable lines."""
-    parsed = classified_data_lines(lines, schema)
-    kind = F.col(classify.ERROR_KIND)
+    # Line 1 is parsed too, though only counted: so one pass over the lines gives all counts.
+    text = lines.select(OBJECT, LINE_NO, as_read(F.col("line")).alias("value"))
+    parsed = classify.parse_lines(text, schema, "value", keep=[OBJECT, LINE_NO])
+    data, kind = F.col(LINE_NO) > 1, F.col(classify.ERROR_KIND)
     per_object = parsed.groupBy(OBJECT).agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(kind.isNull()).alias("loaded"),
-        F.count_if(kind.isin(*PARSER_KINDS)).alias("parser_rejects"),
-        F.count_if(kind.isin(*LOAD_KINDS)).alias("unloadable"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(data).alias("data_lines"),
+        F.count_if(data & kind.isNull()).alias("loaded"),
+        F.count_if(data & kind.isin(*PARSER_KINDS)).alias("parser_rejects"),
+        F.count_if(data & kind.isin(*LOAD_KINDS)).alias("unloadable"),
     )
-    line_counts = lines.groupBy(OBJECT).agg(F.count(F.lit(1)).alias("lines"))
-    out = objects.select(OBJECT, "bucket").join(line_counts, OBJECT, "left").join(per_object, OBJECT, "left")
+    counts = ["lines", "data_lines", "loaded", "parser_rejects", "unloadable"]
     zero = F.lit(0).cast("bigint")
-    return out.select(
-        OBJECT,
-        "bucket",
-        F.coalesce("lines", zero).alias("lines"),
-        F.coalesce("data_lines", zero).alias("data_lines"),
-        F.coalesce("loaded", zero).alias("loaded"),
-        F.coalesce("parser_rejects", zero).alias("parser_rejects"),
-        F.coalesce("unloadable", zero).alias("unloadable"),
+    return objects.select(OBJECT, "bucket").join(per_object, OBJECT, "left").select(
+        OBJECT, "bucket", *[F.coalesce(c, zero).alias(c) for c in counts]
     )
 
 
@@ -178,7 +174,8 @@ def redelivered_objects(lines: DataFrame, objects: DataFrame, line_col: str = "l
     map-side partial aggregation, never by collecting an object's lines. The
     original of a group is its earliest upload (ties by name). Each other
     member is then confirmed against its original line by line, so a hash
-    collision can never report a false match.
+    collision can never report a false match. Objects without lines all have the
+    same content.
     """
     text = F.col(line_col)
     fingerprints = lines.groupBy(OBJECT).agg(
@@ -186,7 +183,10 @@ def redelivered_objects(lines: DataFrame, objects: DataFrame, line_col: str = "l
         F.sum(F.xxhash64(F.col(LINE_NO), text).cast("decimal(38,0)")).alias("_h1"),
         F.sum(F.hash(text, F.col(LINE_NO)).cast("decimal(38,0)")).alias("_h2"),
     )
-    fp = fingerprints.join(objects.select(OBJECT, "uploaded_at"), OBJECT)
+    zero = F.lit(0)
+    fp = objects.select(OBJECT, "uploaded_at").join(fingerprints, OBJECT, "left").select(
+        OBJECT, "uploaded_at", *[F.coalesce(c, zero).alias(c) for c in ("lines", "_h1", "_h2")]
+    )
     originals = fp.groupBy("lines", "_h1", "_h2").agg(
         F.min_by(OBJECT, F.struct("uploaded_at", OBJECT)).alias("original_object"),
         F.count(F.lit(1)).alias("_members"),
@@ -201,13 +201,14 @@ def redelivered_objects(lines: DataFrame, objects: DataFrame, line_col: str = "l
         F.col(OBJECT).alias("original_object"), F.col(LINE_NO), text.alias("_orig_text")
     )
     matched = (
-        candidates.join(member_lines, OBJECT)
+        candidates.where("lines > 0").join(member_lines, OBJECT)
         .join(original_lines, ["original_object", LINE_NO])
         .where(F.col("_text") == F.col("_orig_text"))
         .groupBy(OBJECT, "original_object", "lines")
         .agg(F.count(F.lit(1)).alias("_same"))
     )
-    return matched.where(F.col("_same") == F.col("lines")).select(OBJECT, "original_object", F.col("lines").cast("bigint"))
+    repeated = matched.where(F.col("_same") == F.col("lines")).drop("_same").union(candidates.where("lines = 0"))
+    return repeated.select(OBJECT, "original_object", F.col("lines").cast("bigint"))
 
 
 def late_trip_rows(lines: DataFrame, objects: DataFrame, schema: LineSchema = TAXI_TRIPS) -> DataFrame:

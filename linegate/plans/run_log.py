@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from linegate.functions.timestamps import seconds_between
 from linegate.operators import classify
 from linegate.plans.line_reports import classified_data_lines
+from linegate.plans.runs import COMMITTED, FILE, RunLog, load_run
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, TAXI_TRIPS, LineSchema
-from linegate.sinks.tables import append_table
+from linegate.sinks.tables import dynamic_partition_overwrite
 
-FILE = ["bucket", "object_name"]
-COMMITTED = "committed_at IS NOT NULL"
 
 
 def stream_ingest_lag(runs: DataFrame, run_files: DataFrame) -> DataFrame:
@@ -78,42 +77,34 @@ def ingest_missed_objects(
     objects: DataFrame,
     valid_table: str,
     invalid_table: str,
-    runs_table: str,
-    files_table: str,
+    log: RunLog,
     schema: LineSchema = TAXI_TRIPS,
-) -> None:
-    """Load every missed object's lines into the valid and invalid tables and log the run.
+) -> int | None:
+    """Load every missed object's lines as one run of ``log``; return its number, or None if nothing was missed.
 
-    The run's own row is logged last: a run that stops before it does not
-    count as committed, and the next one reads its objects again.
+    ``lines`` has object_name, line_no and line. The tables are those of ``runs.ensure_targets`` (with object_name) and
+    ``runs.ensure_log``. A run that stops early counts for nothing, and the next one loads its objects.
     """
-    runs, files = spark.table(runs_table), spark.table(files_table)
-    run_id = (runs.agg(F.max("run_id")).first()[0] or 0) + 1
-    last_entry = files.agg(F.max("run_file_id")).first()[0] or 0
-    started = spark.range(1).select(F.current_timestamp()).first()[0]
     # The choice of objects is written down before anything else, as the log that it depends on changes below.
-    missed = missed_objects(objects, runs, files).select(*FILE, "uploaded_at").checkpoint()
+    missed = missed_objects(objects, spark.table(log.runs), spark.table(log.files)).select(
+        *FILE, F.col("uploaded_at").alias("modified_at")
+    ).checkpoint()
+    if missed.isEmpty():
+        return None
     parsed = classified_data_lines(lines.join(missed, "object_name", "left_semi"), schema)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_table(classify.loadable_rows(parsed, schema, keep=["object_name"]), valid_table)
-        append_table(classify.rejected_lines(parsed), invalid_table)
+        return load_run(parsed, missed, valid_table, invalid_table, log, schema=schema, keep=["object_name"])
     finally:
         parsed.unpersist()
-    entries = missed.select(
-        (F.monotonically_increasing_id() + last_entry + 1).alias("run_file_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        *FILE,
-        F.col("uploaded_at").alias("modified_at"),
-    )
-    append_table(entries, files_table)
-    run = spark.range(1).select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit("batch").alias("mode"),
-        F.lit(started).alias("started_at"),
-        F.current_timestamp().alias("committed_at"),
-    )
-    append_table(run, runs_table)
+
+
+def store_summaries(summaries: DataFrame, log: RunLog) -> None:
+    """Write summaries of earlier runs (see ``ingest_summary_by_run``) to the log, replacing those of the same runs."""
+    spark = summaries.sparkSession
+    names = [c for c in spark.table(log.summaries).columns]
+    with dynamic_partition_overwrite(spark):
+        summaries.select(*names).write.insertInto(log.summaries, overwrite=True)
 
 
 # Result SQL (DuckDB, tables registered as views under their names).

@@ -92,12 +92,36 @@ def append_table(df: DataFrame, table: str, location: str | None = None) -> None
     df.select(*names).write.insertInto(table)
 
 
-def overwrite_table(df: DataFrame, table: str) -> None:
-    """Replace the rows of an existing table with ``df`` (same columns)."""
+def replace_table(df: DataFrame, table: str) -> str:
+    """Give ``table`` the rows of ``df`` (same columns), which may be read from the table itself.
+
+    The rows are written in full to a new place before the name passes to them, so
+    a run that fails leaves the table as it was. The former table stays in the catalog
+    under the name that is returned, for the caller to drop.
+    """
     spark = df.sparkSession
     check_same_columns(spark.table(table).schema, df.schema, table)
-    names = [f.name for f in spark.table(table).schema.fields]
-    df.select(*names).write.insertInto(table, overwrite=True)
+    fresh = f"{table}_fresh_{uuid.uuid4().hex[:8]}"
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    writer = df.write.format("parquet").partitionBy(*partitions)
+    if described.get("Type") == "EXTERNAL":
+        # A table with a place of its own gets a new one beside it.
+        writer = writer.option("path", f"{described['Location'].rstrip('/')}_{fresh[-8:]}")
+    writer.saveAsTable(fresh)
+    return switch_table(spark, table, fresh)
+
+
+def switch_table(spark: SparkSession, table: str, fresh: str) -> str:
+    """Pass the name ``table`` to the table ``fresh`` and return the name that the former one has from now on."""
+    former = f"{table}_until_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {former}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {former} RENAME TO {table}")
+        raise
+    return former
 
 
 def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> None:

@@ -35,6 +35,10 @@ class NoInputFilesError(FileNotFoundError):
     """Raised when an input path or pattern matches no file."""
 
 
+class UnreadableFileError(ValueError):
+    """Raised when an input file is compressed in a way that Spark does not decode."""
+
+
 def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw text scan split on LF only; folders are read recursively."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -52,10 +56,12 @@ def require_files(df: DataFrame, path) -> int:
     A pattern that matches nothing already fails in the reader; an existing
     but empty folder would read as zero rows, so the listing is checked.
     """
-    count = len(df.inputFiles())
-    if count == 0:
+    files = df.inputFiles()
+    if not files:
         raise NoInputFilesError(f"no input file matches {path!r}")
-    return count
+    if packed := [f for f in files if f.lower().endswith(".xz")]:
+        raise UnreadableFileError(f"{len(packed)} file(s) are compressed as .xz, which cannot be read, first {packed[0]}")
+    return len(files)
 
 
 def broadcast_if_small(df: DataFrame, size: int) -> DataFrame:

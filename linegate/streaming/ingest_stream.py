@@ -15,6 +15,7 @@ reject rate is above a threshold.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -32,6 +33,7 @@ from linegate.plans.ingest import (
     relative_object_name,
     valid_table_schema,
 )
+from linegate.plans.runs import MODIFIED_AT, RunLog, ensure_log, file_names, log_run
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
 from linegate.sinks.tables import ensure_table, overwrite_partition, table_location
 from linegate.sources import lines as line_source
@@ -70,6 +72,7 @@ def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int
         "value",
         F.col("_metadata.file_path").alias(line_source.FILE_PATH),
         F.col("_metadata.file_block_start").alias(line_source._BLOCK_START),
+        F.col("_metadata.file_modification_time").alias(MODIFIED_AT),
     )
 
 
@@ -80,6 +83,7 @@ def number_batch(batch: DataFrame) -> DataFrame:
         line_source.FILE_PATH,
         line_source._BLOCK_START,
         F.monotonically_increasing_id().alias(line_source.LINE_ID),
+        *[name for name in batch.columns if name == MODIFIED_AT],
     )
 
 
@@ -92,26 +96,35 @@ def ingest_batch_writer(
     invalid_table: str,
     schema: LineSchema = TAXI_TRIPS,
     on_unloadable: str = QUARANTINE,
+    log: RunLog | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing one micro-batch into both tables.
 
     With ``on_unloadable="fail"`` a micro-batch that holds an unloadable line
-    raises before either table gets any of it.
+    raises before either table gets any of it. With a ``log`` each micro-batch enters
+    itself as a run, with its files, under the number of the batch.
     """
     if on_unloadable not in (FAIL, QUARANTINE):
         raise ValueError(f"on_unloadable must be {FAIL!r} or {QUARANTINE!r}")
     reject_kinds = PARSER_KINDS + LOAD_KINDS if on_unloadable == QUARANTINE else PARSER_KINDS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        slim, data = classify_data_lines(number_batch(batch), schema)
+        started = dt.datetime.now(dt.UTC)
+        slim, data = classify_data_lines(number_batch(batch), schema, (MODIFIED_AT,) if log else ())
         try:
             if on_unloadable == FAIL:
                 unloadable = classify.unloadable_lines(data)
                 if count := unloadable.count():
                     raise UnloadableRowsError(unloadable, count)
-            _overwrite_batch(classify.loadable_rows(data, schema), valid_table, batch_id)
+            counted, outcomes = classify.observe_outcomes(data)
+            _overwrite_batch(classify.loadable_rows(counted, schema), valid_table, batch_id)
             rejects = data.where(F.col(classify.ERROR_KIND).isin(*reject_kinds)).select(classify.RAW_LINE)
             _overwrite_batch(rejects, invalid_table, batch_id)
+            if log:
+                # Header lines are still among these rows, so a file with nothing but its header is listed too.
+                files = slim.groupBy(line_source.FILE_PATH).agg(F.min(MODIFIED_AT).alias(MODIFIED_AT))
+                path = line_source.decoded_path(F.col(line_source.FILE_PATH))
+                log_run(files.select(*file_names(path), MODIFIED_AT), log, batch_id, "stream", started, outcomes.get)
         finally:
             slim.unpersist()
 
@@ -131,22 +144,30 @@ def start_ingest_stream(
     on_unloadable: str = QUARANTINE,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    log: RunLog | None = None,
+    log_location: str | None = None,
 ) -> StreamingQuery:
     """Start ingesting files arriving in ``folder`` into the two tables.
 
     Both tables carry an extra ``batch_id`` partition column. Lines that parse
     but cannot be loaded go to the invalid table, or stop the stream before
     their micro-batch is written if ``on_unloadable`` is ``"fail"``.
+
+    With a ``log`` of its own (see ``plans.runs``) the stream enters every micro-batch that it has
+    written, its files with their modification times, and counts of its lines. A replayed
+    micro-batch replaces its entries.
     """
     valid_schema = with_batch_id(schema.table_schema())
     invalid_schema = with_batch_id(REJECTS_SCHEMA)
     ensure_table(spark, valid_table, valid_schema, valid_location, partition_by=[BATCH_ID])
     ensure_table(spark, invalid_table, invalid_schema, invalid_location, partition_by=[BATCH_ID])
-    for table in (valid_table, invalid_table):
+    if log:
+        ensure_log(spark, log, log_location)
+    for table in (valid_table, invalid_table, *([log.runs] if log else [])):
         claim_table(spark, table, checkpoint)
     writer = (
         arriving_lines(spark, folder, max_files_per_trigger)
-        .writeStream.foreachBatch(ingest_batch_writer(valid_table, invalid_table, schema, on_unloadable))
+        .writeStream.foreachBatch(ingest_batch_writer(valid_table, invalid_table, schema, on_unloadable, log))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linegate.operators import classify
 from linegate.plans import copy, ingest
 from linegate.sinks import tables
-from linegate.sources.lines import NoInputFilesError, read_lines, read_lines_skip_header
+from linegate.sources.lines import NoInputFilesError, UnreadableFileError, read_lines, read_lines_skip_header
 from linegate.streaming import ingest_stream
 
 HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
@@ -199,3 +199,12 @@ def test_ingest_objects_loads_only_the_named_objects(spark, workdir):
     assert sorted(r.object_name for r in rows) == ["keep/a.csv", "keep/a.csv", "keep/c.csv.gz"]
     assert spark.table(valid).columns[-1] == "object_name"
     assert [r.raw_line for r in spark.table(invalid).collect()] == ["bad"]
+
+
+def test_xz_files_are_refused(spark, workdir):
+    import lzma
+
+    with lzma.open(f"{workdir}/a.csv.xz", "wt") as file:
+        file.write("header\n1,2\n")
+    with pytest.raises(UnreadableFileError, match="a.csv.xz"):
+        read_lines(spark, workdir)

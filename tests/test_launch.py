@@ -53,3 +53,22 @@ def test_upload_gaps_across_day_blocks(spark):
         objects, gap = got[bucket]
         assert objects == len(times)
         assert abs(gap - (max(gaps) if gaps else 0.0)) < 1e-9
+
+
+def test_accepted_requests_run_and_rejected_ones_are_reported(spark, workdir):
+    # Made-up requests: one that copies, one whose input is missing, one that is rejected.
+    with open(f"{workdir}/in.txt", "w", encoding="utf-8") as file:
+        file.write("a\n\nb")
+    rows = [
+        (1, T, "text_copy", "gs://in.txt", None, None, "gs://out"),
+        (2, T, "text_copy", "gs://none.txt", None, None, "gs://out2"),
+        (3, T, "text_copy", None, None, None, "gs://out"),
+    ]
+    found = launch.run_launch_requests(
+        spark, spark.createDataFrame(rows, SCHEMA),
+        resolve_input=lambda p: p.replace("gs://", f"{workdir}/"), resolve_output=lambda p: p.replace("gs://", f"{workdir}/"),
+    )
+    rows = {r.request_id: r for r in found.collect()}
+    assert {i: r.status for i, r in rows.items()} == {1: "succeeded", 2: "failed", 3: "rejected"}
+    assert rows[3].problem == "missing:input" and "none.txt" in rows[2].error
+    assert sorted(r.value for r in spark.read.text(f"{workdir}/out").collect()) == ["", "a", "b"]

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from linegate import jobs
 from linegate.operators import classify
 from linegate.plans import ingest, landing_reports, line_reports
 
@@ -78,3 +79,17 @@ def test_announced_objects_match_their_generation(spark, landed):
     )
     found = landing_reports.announced_objects(notices, landed[1])
     assert [r.object_name for r in found.collect()] == ["a.csv"]
+
+
+def test_objects_without_lines_repeat_each_other(spark):
+    objects = spark.createDataFrame(
+        [("first", 1), ("second", 2), ("full", 1), ("full again", 3)], "object_name string, uploaded_at int"
+    )
+    lines = spark.createDataFrame([("full", 1, "x"), ("full again", 1, "x")], "object_name string, line_no long, line string")
+    found = {tuple(r) for r in line_reports.redelivered_objects(lines, objects).collect()}
+    assert found == {("second", "first", 0), ("full again", "full", 1)}
+
+
+def test_outcomes_of_objects_take_one_read_of_the_lines(spark, tables):
+    plan = jobs.reject_summary_by_object(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [line_id") == 1

@@ -1,12 +1,14 @@
 """Reports and catch-up loads that follow the log of ingest runs, on made-up objects and runs."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
 
 from linegate import jobs
-from linegate.plans import run_log, trip_reports
+from linegate.plans import run_log, runs, trip_reports
+from linegate.plans.ingest import UnloadableRowsError
 from linegate.sinks.tables import append_table
 
 # Made-up trip line.
@@ -49,21 +51,95 @@ def test_summary_counts_each_file_once_per_run(log):
     assert set(rows[4].values()) == {4, 0}
 
 
-def test_missed_objects_load_once(spark, log, workdir):
-    objects, lines, runs, files = log
-    names = {n: f"{n}_{uuid.uuid4().hex[:8]}" for n in ("valid", "invalid", "runs", "files")}
-    for n, df in (("runs", runs), ("files", files)):
-        append_table(df, names[n], f"{workdir}/{n}")
-    valid = lines.sparkSession.createDataFrame([], jobs.classify.TAXI_TRIPS.table_schema().add("object_name", "string"))
-    append_table(valid, names["valid"], f"{workdir}/valid")
-    append_table(spark.createDataFrame([], "raw_line string"), names["invalid"], f"{workdir}/invalid")
+@pytest.fixture()
+def targets(spark, log, workdir):
+    """Names of an empty valid and invalid table and of a log that holds the runs so far."""
+    _, _, past_runs, past_files = log
+    valid, invalid, *logs = (f"{n}_{uuid.uuid4().hex[:8]}" for n in ("valid", "invalid", "runs", "files", "summaries"))
+    run_tables = runs.RunLog(*logs)
+    runs.ensure_log(spark, run_tables, f"{workdir}/log")
+    runs.ensure_targets(spark, valid, invalid, extra=["object_name"], folder=workdir)
+    for df, table in ((past_runs, run_tables.runs), (past_files, run_tables.files)):
+        append_table(df.select(*spark.table(table).columns), table)
+    return valid, invalid, run_tables
+
+
+def loaded(spark, valid, invalid, run_tables):
+    rows = runs.committed_rows(spark, valid, run_tables).groupBy("object_name").count().collect()
+    return {tuple(r) for r in rows}, runs.committed_rows(spark, invalid, run_tables).count()
+
+
+EACH_ONCE = ({("stopped.csv", 2), ("rewritten.csv", 2), ("new.csv", 2)}, 6)
+
+
+def test_missed_objects_load_once(spark, log, targets):
+    objects, lines, *_ = log
+    assert [run_log.ingest_missed_objects(spark, lines, objects, *targets) for _ in range(2)] == [5, None]
+    assert loaded(spark, *targets) == EACH_ONCE
+    summary = spark.table(targets[2].summaries).where("run_id = 5").first()
+    assert (summary.files, summary.data_lines, summary.loaded, summary.empty_line, summary.non_finite) == (3, 12, 6, 3, 3)
+
+
+@pytest.mark.parametrize("stops_at", ["invalid", "files", "summaries", "runs"])
+def test_a_run_that_stops_early_counts_for_nothing(spark, log, targets, monkeypatch, stops_at):
+    objects, lines, *_ = log
+    valid, invalid, run_tables = targets
+    stop = {"invalid": invalid}.get(stops_at) or getattr(run_tables, stops_at)
+    write = runs.overwrite_partition
+
+    def failing(df, table, *place):
+        if table == stop:
+            raise OSError("storage is gone")
+        write(df, table, *place)
+
+    monkeypatch.setattr(runs, "overwrite_partition", failing)
+    with pytest.raises(OSError, match="gone"):
+        run_log.ingest_missed_objects(spark, lines, objects, *targets)
+    assert spark.table(valid).count() == 6 and loaded(spark, *targets) == (set(), 0)
+    monkeypatch.setattr(runs, "overwrite_partition", write)
+    assert run_log.ingest_missed_objects(spark, lines, objects, *targets) == 5
+    assert loaded(spark, *targets) == EACH_ONCE and spark.table(valid).count() == 6
+
+
+def test_new_and_changed_files_are_read_once(spark, targets, workdir):
+    valid, invalid, run_tables = targets
+    landing = f"{workdir}/landing"
+    os.mkdir(landing)
+
+    def put(name, *lines):
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as file:
+            file.write("\n".join(["header", *lines]))
+
+    put("a b+c.csv", GOOD, "", GOOD)
+    put("only header.csv")
+    first = runs.ingest_new_files(spark, landing, *targets)
+    assert runs.ingest_new_files(spark, landing, *targets) is None
+    put("d.csv", GOOD)
+    second = runs.ingest_new_files(spark, landing, *targets)
+    rows = runs.committed_rows(spark, valid, run_tables).groupBy("run_id").count().collect()
+    assert {tuple(r) for r in rows} == {(first, 2), (second, 1)}
+    with pytest.raises(UnloadableRowsError):
+        put("e.csv", GOOD.replace("2.5", "nan"))
+        runs.ingest_new_files(spark, landing, *targets)
+    assert runs.ingest_new_files(spark, landing, *targets, on_unloadable="quarantine") == second + 1
+    names = {r.object_name.rpartition("/")[2] for r in spark.table(run_tables.files).where(f"run_id >= {first}").collect()}
+    assert names == {"a b+c.csv", "only header.csv", "d.csv", "e.csv"}
+
+
+def test_file_names(spark):
+    paths = {
+        "gs://landing/trips/a.csv": ("landing", "trips/a.csv"), "file:/data/a b.csv": ("", "data/a b.csv"),
+        "file:///data/a.csv": ("", "data/a.csv"), "/data/a:b.csv": ("", "data/a:b.csv"),
+    }
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    assert {r.path: (r.bucket, r.object_name) for r in df.select("path", *runs.file_names(df.path)).collect()} == paths
+
+
+def test_stored_summaries_replace_those_of_the_same_runs(spark, log, targets):
+    objects, lines, past_runs, past_files = log
     for _ in range(2):
-        run_log.ingest_missed_objects(
-            spark, lines, objects, names["valid"], names["invalid"], names["runs"], names["files"]
-        )
-        loaded = spark.table(names["valid"]).groupBy("object_name").count().collect()
-        assert {tuple(r) for r in loaded} == {("stopped.csv", 2), ("rewritten.csv", 2), ("new.csv", 2)}
-        assert spark.table(names["invalid"]).count() == 6
+        run_log.store_summaries(run_log.ingest_summary_by_run(past_runs, past_files, objects, lines), targets[2])
+    assert sorted(r.run_id for r in spark.table(targets[2].summaries).collect()) == [1, 3, 4]
 
 
 def test_forecast_beats_a_constant(spark, data_root):

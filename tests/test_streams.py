@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linegate.plans import ingest, landing_reports
+from linegate.plans import ingest, landing_reports, run_log, runs
 from linegate.sinks.upsert import read_upserted, replace_groups, upsert_by_key
 from linegate.streaming import arrivals, ingest_stream, state
 
@@ -237,3 +237,36 @@ def test_rows_of_an_emptied_bucket_stay_removed(spark, workdir):
     _forget(spark, table)
     upsert_by_key(rows.where("k = 'b'"), table, location, ["k"])
     assert [tuple(r) for r in read_upserted(spark, table).collect()] == [("b", 2)]
+
+
+def test_micro_batches_are_logged_once_also_after_a_replay(spark, workdir):
+    landing, ckpt = f"{workdir}/landing", f"{workdir}/ckpt"
+    log = runs.RunLog(*(f"t_{part}_{os.getpid()}" for part in ("log_runs", "log_files", "log_summaries")))
+
+    def ingest_arrived():
+        ingest_stream.start_ingest_stream(
+            spark, landing, f"t_logged_{os.getpid()}", f"t_logged_bad_{os.getpid()}", ckpt,
+            valid_location=f"{workdir}/valid", invalid_location=f"{workdir}/invalid", log=log, log_location=f"{workdir}/log",
+        ).awaitTermination()
+        # The stream writes in a session of its own, so this one's file listings may be out of date.
+        for table in (log.runs, log.files, log.summaries):
+            spark.catalog.refreshTable(table)
+
+    _write(f"{landing}/a.csv", "\n".join([HEADER, _trip(1), "", _trip(2)]))
+    _write(f"{landing}/b.csv", HEADER)
+    ingest_arrived()
+    _write(f"{landing}/c.csv", "\n".join([HEADER, _trip(3)]))
+    ingest_arrived()
+    before = spark.table(log.runs).collect()
+    # Without its commit the last micro-batch runs again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    ingest_arrived()
+    after = spark.table(log.runs).collect()
+    assert [(r.run_id, r.mode) for r in sorted(after, key=lambda r: r.run_id)] == [(0, "stream"), (1, "stream")]
+    assert max(r.committed_at for r in after) > max(r.committed_at for r in before)
+    summaries = {r.run_id: (r.files, r.data_lines, r.loaded, r.empty_line) for r in spark.table(log.summaries).collect()}
+    assert summaries == {0: (2, 3, 2, 1), 1: (1, 1, 1, 0)}
+    lag = run_log.stream_ingest_lag(spark.table(log.runs), spark.table(log.files)).collect()
+    assert {r.run_id: r.files for r in lag} == {0: 2, 1: 1}
+    assert all(0 <= r.min_lag_s <= r.max_lag_s < 600 for r in lag)
