@@ -41,8 +41,8 @@ STEPS = 50_000
 
 #: Keeps the nodes of the two tries apart.
 _TRIE = {False: b">", True: b"<"}
-_LETTERS = re.compile("[A-Za-zÀ-ÿ]+").findall
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+_LETTERS = re.compile("[a-zÀ-ÿ]+").findall
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def spelling_variants(docs: DataFrame) -> DataFrame:
@@ -93,14 +93,14 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            runs = _LETTERS((text.as_py() or "").encode().translate(_LOWER).decode())
+            held.update(runs)
             start = crc32(f"{'' if doc_id is None else doc_id}:".encode())
-            for run, n in Counter(_LETTERS(text.as_py() or "")).items():
-                word = run.lower() if run.isascii() else run.translate(_LOWER)
-                check = crc32(word.encode(), start)
-                if check % MISSPELT == 0:
-                    at = check % len(word)
-                    word = word[:at] + word[at + 1 :]
-                held[word] += n
+            misspelt = {run for run in set(runs) if not crc32(run.encode(), start) % MISSPELT}
+            for run, n in Counter(filter(misspelt.__contains__, runs)).items():
+                at = crc32(run.encode(), start) % len(run)
+                held[run] -= n
+                held[run[:at] + run[at + 1 :]] += n
             if len(held) >= HELD:
                 yield counted()
                 held.clear()
@@ -153,10 +153,18 @@ def _next_level(states: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(replaced, move(size, F.lit(1))).otherwise(none),
         F.when(inserted, move(size - 1, F.lit(1))).otherwise(none),
     )
-    moved = states.join(edges, states.node == edges.up).select(
-        "word_id", "letters", F.col("child").alias("node"), "ends", F.explode(F.array_compact(moves)).alias("move")
+    open_or_own = (F.col("edits") == 0) | (first == own_first)
+    moved = states.join(edges, (states.node == edges.up) & open_or_own).select(
+        "word_id", "letters", F.col("child").alias("node"), "ends", "onward", F.explode(moves).alias("move")
     )
-    return moved.select("word_id", "letters", "move.position", "node", "move.edits", "ends")
+    # A state whose edit is spent goes on only where its next letter does.
+    following = F.expr("substring(letters, move.position + 1, 1)")
+    alive = (
+        F.when(F.col("move.edits") == 0, True)
+        .when(following == "", F.col("ends").isNotNull())
+        .otherwise(F.col("onward").bitwiseAND(_bit(F.ascii(following))) != 0)
+    )
+    return moved.where(F.col("move").isNotNull() & alive).select("word_id", "letters", "move.position", "node", "move.edits", "ends")
 
 
 @F.arrow_udf(BinaryType())
@@ -167,7 +175,9 @@ def _node(letters: pa.Array, depth: pa.Array, backward: pa.Array) -> pa.Array:
 
 
 def _edges(words: DataFrame) -> DataFrame:
-    """The tries' edges (up, label, child, ends): ``ends`` is the id of the word that ends at the child, if one does.
+    """The tries' edges (up, label, child, ends, onward).
+
+    ``ends`` is the id of the word that ends at the child, if one does, and ``onward`` the set of letters that follow there.
 
     A node is kept if words enter, fork or end there. All others lie on a chain of which every node has the same words passing
     through, so the smallest of their ids names the chain, and a window over its few nodes finds where it starts.
@@ -179,6 +189,7 @@ def _edges(words: DataFrame) -> DataFrame:
         F.min("depth").alias("depth"),
         F.min(F.when(~F.col("enters"), F.col("word_id"))).alias("through"),
         F.max(F.when(F.col("following") == 0, F.col("word_id"))).alias("ends"),
+        F.bit_or(F.when(F.col("following") > 0, _bit(F.col("following")))).alias("onward"),
         (F.max("enters") | (F.min("following") != F.max("following")) | (F.min("following") == 0)).alias("kept"),
     )
     chain = Window.partitionBy("through", "backward").orderBy("depth")
@@ -189,16 +200,22 @@ def _edges(words: DataFrame) -> DataFrame:
         .withColumn("start", F.when(starts, F.col("depth") - 1))
         .withColumn("start", F.last("start", ignorenulls=True).over(chain))
         .where("kept")
-        .select(F.col("through").alias("word_id"), "backward", "start", "depth", F.col("node").alias("child"), "ends")
+        .select(F.col("through").alias("word_id"), "backward", "start", "depth", F.col("node").alias("child"), "ends", "onward")
     )
     return words.join(folded, ["word_id", "backward"]).select(
         _node(F.col("letters"), F.col("start"), F.col("backward")).alias("up"),
         F.substring(F.col("letters"), F.col("start") + 1, F.col("depth") - F.col("start")).alias("label"),
         "child",
         "ends",
+        "onward",
     )
 
 
+def _bit(letter: Column) -> Column:
+    """A letter's place in the set of letters that lead on from a node; some letters share one."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), letter % 64)
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every word the nodes of its second half, each with the letter that follows (0: the word ends)."""
     names = ["node", "backward", "depth", "following", "word_id", "enters"]
