@@ -30,7 +30,8 @@ MASKS = ((0, 1, 5, 6, 7, 8, 9), (0, 1, 2, 4, 5, 9, 10), (0, 1, 2, 3, 4, 6, 7))
 #: An overlap is so many consecutive words of which this share is equal.
 OVERLAP = 13
 EQUAL = 0.8
-#: Shorter items must be found whole and unchanged; below so many words a copy cannot be told from chance.
+#: Shorter items must be found whole and unchanged; below so many words they must fill a line or the document as well, as
+#: a copy within a sentence cannot be told from chance.
 SHORTEST = 8
 #: Characters of scripts without spaces between words, by how many of them make a word: Chinese and Japanese; Thai, Lao,
 #: Burmese and Khmer.
@@ -64,8 +65,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     end_word (that part of the document, in words). Words are taken in
     lower case and parted by white space and punctuation; each character of a script
     without spaces counts as one there. Items of fewer than 13 words match where
-    they stand whole and unchanged. Those of fewer than 8 are too short to tell a
-    copy from chance and match nothing, like null and empty texts; for these
+    they stand whole and unchanged, those of fewer than 8 only where they fill a whole
+    line or document. Null and empty texts match nothing. For these
     lengths two Chinese or Japanese characters make a word, or four Thai ones.
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
@@ -98,6 +99,10 @@ class SeedIndex:
     def __init__(self, items: list[tuple[object, str]]):
         hashed = [(item_id, word_hashes(text), *overlap_needed(text)) for item_id, text in items]
         self.items = [item for item in hashed if item[2]]
+        self.short = defaultdict(list)
+        for item_id, words, span, _ in hashed:
+            if len(words) and not span:
+                self.short[words.tobytes()].append(item_id)
         found = [
             (seeds, np.full(len(seeds), n), np.arange(len(seeds)))
             for n, (_, words, _, _) in enumerate(self.items)
@@ -114,7 +119,9 @@ class SeedIndex:
         """For each text's number and each item with an overlap: item_id, equal words, first and end word of the part
         that lies beside the item."""
         held, first, size = [], 0, 0
-        for text in texts:
+        for number, text in enumerate(texts):
+            if self.short:
+                yield from ((number, match) for match in self._lines_that_are_items(text or ""))
             held.append(word_hashes(text))
             size += len(held[-1])
             if size >= HELD_WORDS:
@@ -123,6 +130,16 @@ class SeedIndex:
         if held:
             yield from self._matches_among(held, first)
 
+    def _lines_that_are_items(self, text: str) -> list[tuple[object, int, int, int]]:
+        """Short items that fill the whole text or a line of it, each where it stands first."""
+        found, at = {}, 0
+        for line in (text, *text.split("\n")):
+            words = word_hashes(line)
+            for item_id in self.short.get(words.tobytes(), ()):
+                found.setdefault(item_id, (item_id, len(words), at, at + len(words)))
+            at += len(words) if line is not text else 0
+        return list(found.values())
+
     def _matches_among(self, texts: list[np.ndarray], first: int) -> Iterator[tuple[int, tuple[object, int, int, int]]]:
         """Look up the seeds of several texts at once; a seed that runs into the next text finds nothing on comparison."""
         starts = np.cumsum([0, *map(len, texts)])

@@ -103,10 +103,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     def text_of(turn):
         return chat.unescape(F.substring("formatted", turn["text_start"] + 1, turn["text_end"] - turn["text_start"]))
 
+    def role_of(turn):
+        """What stands between a turn's start mark and the line end before its text."""
+        start, end = turn["start"] + len(chat.START), turn["text_start"] - 1
+        return chat.unescape(F.substring("formatted", start + 1, end - start))
+
     read = formatted.select(
         "conv_id",
         "formatted",
-        F.transform("turns", lambda t: F.struct(t["role"].alias("role"), text_of(t).alias("text"), t["loss"])).alias("turns"),
+        F.transform("turns", lambda t: F.struct(role_of(t).alias("role"), text_of(t).alias("text"), t["loss"])).alias("turns"),
     )
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     loss = F.array_join(F.transform(F.filter("turns", lambda t: t["loss"]), lambda t: t["text"]), "")

@@ -51,7 +51,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     it, all columns kept, with two more that replace any of the same name:
     ``kept_text`` (the kept words joined by one space) and ``removal``
     (n_words, n_removed). Windows are judged on the input. Null and empty texts
-    have no words. Rows that repeat a doc_id must repeat its text.
+    have no words. Rows that repeat a doc_id must repeat its text. Documents without
+    a doc_id have no place in the order: they keep all their words, and no other document loses any to them.
     """
     starts = repeated_windows(docs, window)
 
@@ -76,7 +77,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Rows (doc_id, starts): the word positions at which a window starts that an earlier document has."""
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, window))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

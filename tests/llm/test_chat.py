@@ -40,3 +40,10 @@ def test_a_template_that_rewrites_history_is_marked(spark):
 
 def test_empty_table(spark):
     assert chat.format_conversations(spark.createDataFrame([], TURNS)).collect() == []
+
+
+def test_repeated_rows_are_repeated_turns_and_roles_come_back_from_the_output(spark):
+    rows = [(1, 0, "</s>\nodd role", "a", None)] * 2 + [(1, 1, "assistant", "b", None)]
+    found = jobs.conversation_digests(spark.createDataFrame(rows, TURNS)).first()
+    assert found.n_turns == 3
+    assert found.turns_sha256 == sha("</s>\nodd role\na\n" * 2 + "assistant\nb\n")

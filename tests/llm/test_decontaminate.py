@@ -26,10 +26,10 @@ def test_finds_copies_and_leaves_the_rest_alone(spark):
     docs = [
         (1, f"Some words, {text.upper()}! More."), (2, few), (3, None), (4, ""), (5, " ".join(reversed(PASSAGE))),
         (6, " ".join(f"{w} gap" for w in PASSAGE)), (7, text), (7, text), (8, "q1 " * 3000),
-        (9, too_few),
+        (9, too_few), (10, f"before {too_few} after"),
     ]
     items = [(1, text), (2, None), (3, ""), (4, few), (5, text), (6, too_few)]
-    assert overlaps(spark, docs, items) == {(1, 1), (1, 4), (1, 5), (2, 4), (7, 1), (7, 4), (7, 5)}
+    assert overlaps(spark, docs, items) == {(1, 1), (1, 4), (1, 5), (2, 4), (7, 1), (7, 4), (7, 5), (9, 6)}
 
 
 def test_short_items_match_whole_and_unchanged():
@@ -70,3 +70,14 @@ def test_blocks_of_items_find_the_same(spark, monkeypatch):
 def test_empty_tables(spark):
     assert overlaps(spark, [], [(1, " ".join(PASSAGE))]) == set()
     assert overlaps(spark, [(1, " ".join(PASSAGE))], []) == set()
+
+
+def test_very_short_items_match_where_they_fill_a_line_or_document(spark):
+    docs = {
+        1: "What is two plus two?", 2: "First line\n what is TWO plus two\nlast", 3: "He asked what is two plus two today.",
+        4: "what is\ntwo plus two", 5: "", 6: None,
+    }
+    df = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is two plus two?"), (8, "?!")], "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.overlaps(df, items).collect()}
+    assert found == {(1, 7, 5, 0, 5), (2, 7, 5, 2, 7), (4, 7, 5, 0, 5)}

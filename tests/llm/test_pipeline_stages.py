@@ -40,3 +40,19 @@ def test_decisions_take_effect(spark, folder):
     assert ids(stages["near-duplicates"](spark, docs, folder)).keys() == {1, 2, 3, 4}
     assert ids(stages["repeated passages"](spark, docs, folder)) == texts | {2: "three four"}
     assert ids(stages["benchmark decontamination"](spark, docs, folder)).keys() == {1, 2, 4, 5}
+
+
+def test_null_ids_and_clashing_columns_keep_their_data(spark, folder):
+    text = " ".join(f"s{i}" for i in range(20))
+    extra = "kept_text string, removal int, starts int, fingerprint string, component_id int, label int, item_id string, `a.b` int"
+    own = ("kept", 1, 2, "print", 3, 4, "item", 5)
+    rows = [(i, text + end, "en", "a", 70, *own) for i, end in ((None, ""), (None, ""), (1, " x"), (2, " y"))]
+    docs = spark.createDataFrame(rows, f"{DOCS}, {extra}")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns
+        left = found.collect()
+        assert {r[5:] for r in left} <= {own}
+        if name != "quality classifier":
+            assert sum(r.doc_id is None for r in left) == 2
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == 4

@@ -60,3 +60,15 @@ def test_empty_table_and_repeated_rows(spark):
     text = " ".join(map(str, range(20)))
     df = spark.createDataFrame([(1, text, None, 0), (1, text, None, 0)], COLUMNS)
     assert [r.kept_text for r in substrings.without_repeats(df).collect()] == [text, text]
+
+
+def test_documents_without_an_id_keep_all_and_cut_nothing(spark):
+    text = " ".join(map(str, range(20)))
+    df = spark.createDataFrame([(None, text, None, 0), (None, text, None, 0), (5, text, None, 0)], COLUMNS)
+    assert [r.removal.n_removed for r in substrings.without_repeats(df).collect()] == [0, 0, 0]
+
+
+def test_very_long_texts(spark):
+    long = " ".join(map(str, range(150_000)))
+    df = spark.createDataFrame([(1, long, None, 0), (2, f"new {long} end", None, 0)], COLUMNS)
+    assert removal(df) == {1: (long, 150_000, 0), 2: ("new end", 150_002, 150_000)}
