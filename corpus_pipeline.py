@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, tables_dir) and
 returns the documents it keeps with the same columns; the last returns tokens.
 ``run`` applies them to ``documents.parquet`` of a folder.
+
+Documents may have further columns of any name, which stay as they are. Null and empty texts
+are judged like any other text and hold no passage. Rows that repeat a doc_id are one document
+to every stage, so they stay or go together. Documents without a doc_id take part in no comparison with
+others: only the quality classifier can drop them. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,8 +29,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     storage.pass_few_texts_at_a_time(spark)
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among those of ``dropped``."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(ids, docs.doc_id == ids.dropped_id, "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,19 +44,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Documents without such a passage keep their text as it is, white space included.
     """
     storage.pass_few_texts_at_a_time(spark)
+    # The rows travel as one column, so that none of theirs clashes with the operator's.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     cut = F.col("removal.n_removed") > 0
-    left = substrings.without_repeats(docs).where(~cut | (F.col("kept_text") != ""))
-    text = F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
-    return left.withColumn("n_chars", F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast("long")).withColumn(
-        "text", text
-    ).select(docs.columns)
+    left = substrings.without_repeats(rows).where(~cut | (F.col("kept_text") != ""))
+    changed = {
+        "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
+        "n_chars": F.when(cut, F.length("kept_text")).otherwise(F.col("document.n_chars")).cast("long"),
+    }
+    return left.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     storage.pass_few_texts_at_a_time(spark)
     found = decontaminate.overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
