@@ -1,11 +1,12 @@
 """Finds licence notices in documents and names the licence family.
 
-A paragraph is judged by a logistic regression over its word pairs, trained on
+Paragraphs are judged by a logistic regression over their word pairs, trained on
 notices of known families, on notices of other licences and on prose. Notices
 are whole sentences and the licences' names, long and short, in the phrases that
 usually carry them, such as SPDX tags. The model is sparse: a paragraph without
 any word pair that speaks for a licence is prose, which settles nearly all of
-them. A family is confirmed by comparing the paragraph with the family's
+them. In the others the stretch of words that speaks most for a licence is judged, wherever lines
+break and however long the paragraph is. A family is confirmed by comparing the paragraph with the family's
 templates; notices below the calibrated probability, or too unlike every
 template, are reported as ``unknown``.
 
@@ -160,6 +161,14 @@ PHRASE_VARIANTS = 5
 #: Training paragraphs made of each notice, and documents whose paragraphs stand for prose.
 VARIANTS = 40
 PROSE_DOCUMENTS = 300
+#: What parts words, and where a word starts behind such signs.
+NOT_WORD, WORD_START = r"[^\p{L}\p{N}]+", r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
+#: The place behind a blank line; a notice does not go on there.
+BLANK_LINE = r"(?<=\n[ \t\r]{0,99}\n)"
+#: Words between two cues of one notice at most, and what a word pair that the classifier does not know takes from a stretch.
+GAP, UNRELATED = 30, 0.2
+#: Words before and after the cues that may still belong to the notice.
+MARGIN = 8
 #: Least share of a template's word pairs that a paragraph must hold to confirm its family.
 LIKE_TEMPLATE = 0.5
 #: Share of held-out notices of known families that may fall below the calibrated probability.
@@ -171,7 +180,7 @@ def word_pairs(text: Column) -> Column:
 
     Names of a single word that state a licence wherever they stand are added as they are.
     """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(text), NOT_WORD), lambda w: w != "")
 
     def neighbours(w: Column) -> Column:
         before, after = F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w))
@@ -188,18 +197,19 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def scan(docs: DataFrame) -> DataFrame:
     """One row per licence notice in ``docs`` (doc_id, text; other columns are ignored).
 
-    Returns doc_id, paragraph (its number in the document, from 0), notice (its
-    text), family (``unknown`` for licences without a template), probability of
+    Returns doc_id, paragraph (the line of the document on which the notice starts, from 0), notice (its
+    words as they stand there), family (``unknown`` for licences without a template), probability of
     the family and template_share, how much of the closest template the notice
-    holds. A paragraph is a line. A licence without a template is noticed by the
+    holds. A notice is a stretch of words; line breaks and comment signs between them do not matter, and words further than
+    ``GAP`` apart, or parted by a blank line, belong to different notices. A licence without a template is noticed by the
     words around its name, so ``License:`` before a name of no family is not enough.
     Null and empty texts have none; repeated rows are reported each.
     """
     model = train(docs)
     names = model["classes"]
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "notice"))
     cues = [pair for pair, w in model["weights"].items() if max(w) > 0 and pair not in model["common"]]
-    paired = lines.withColumn("pairs", word_pairs(F.col("notice"))).where(F.exists("pairs", lambda pair: pair.isin(cues)))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(_has_cue(F.col("text"), cues))
+    paired = _stretches(texts, cues, model["weights"]).withColumn("pairs", word_pairs(F.col("notice")))
     weights = _constant(model["weights"], "map<string, array<double>>")
     score = F.aggregate(
         F.filter("pairs", lambda pair: pair.isin([*model["weights"]])),
@@ -224,6 +234,81 @@ def scan(docs: DataFrame) -> DataFrame:
     )
 
 
+def _has_cue(text: Column, cues: list[str]) -> Column:
+    """Whether a text has any word pair that speaks for a licence; this settles nearly all texts."""
+    words = F.filter(F.split(F.lower(text), NOT_WORD), lambda w: w != "")
+    return _once(words, lambda w: F.exists(_followed(w), lambda p: p.isin(cues)) | F.exists(w, lambda x: x.isin(cues)))
+
+
+def _followed(words: Column) -> Column:
+    """Each word with the one after it, the last one with nothing."""
+    after = F.concat(F.slice(words, 2, F.size(words)), F.array(F.lit("")))
+    return F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _stretches(texts: DataFrame, cues: list[str], weights: dict[str, list[float]]) -> DataFrame:
+    """The stretches of words (doc_id, paragraph, notice) that speak most for a licence, one for each run of cues."""
+    blocks = texts.select("doc_id", F.split("text", BLANK_LINE).alias("blocks"))
+    lines = F.transform("blocks", lambda b: F.size(F.split(b, "\n")) - 1)
+    block = blocks.select("doc_id", lines.alias("lines"), F.posexplode("blocks").alias("number", "block"))
+    above = F.aggregate(F.slice("lines", 1, F.col("number")), F.lit(0), lambda a, b: a + b)
+    # A piece is a word with the signs behind it, so that pieces together give the text again.
+    pieces = block.where(_has_cue(F.col("block"), cues)).select(
+        "doc_id", above.alias("above"), F.split("block", WORD_START).alias("pieces")
+    )
+    words = F.transform("pieces", lambda p: F.lower(F.regexp_replace(p, NOT_WORD, "")))
+    terms = pieces.withColumn("words", words).withColumn("followed", _followed(F.col("words")))
+    speaks = F.transform("followed", lambda p, i: F.when(p.isin(cues) | F.get("words", i).isin(cues), i))
+
+    def joined(runs: Column, at: Column) -> Column:
+        """Add a cue's place to the last run, or start another."""
+        last = F.get(runs, F.size(runs) - 1)
+        near = (F.size(runs) > 0) & (at - last["last"] <= GAP)
+        others = F.when(near, F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0)))).otherwise(runs)
+        first = F.when(near, last["first"]).otherwise(at)
+        return F.concat(others, F.array(F.struct(first.alias("first"), at.alias("last"))))
+
+    runs = F.aggregate(F.array_compact(speaks), F.array().cast("array<struct<first: int, last: int>>"), joined)
+    # Words around the cues may belong to the notice too.
+    first, last = F.greatest(F.col("run.first") - MARGIN, F.lit(0)), F.col("run.last") + MARGIN
+    found = terms.withColumn("run", F.explode(runs)).withColumn("run", F.struct(first.alias("first"), last.alias("last")))
+    size = F.col("run.last") - F.col("run.first") + 1
+    values = _constant({p: max(w) for p, w in weights.items()}, "map<string, double>")
+
+    def value(term: Column, otherwise: float) -> Column:
+        return F.when(term.isin([*weights]), F.element_at(values, term)).otherwise(otherwise)
+
+    gains = F.zip_with(
+        F.slice("followed", F.col("run.first") + 1, size), F.slice("words", F.col("run.first") + 1, size),
+        lambda pair, word: value(pair, -UNRELATED) + value(word, 0.0),
+    )
+    best = F.aggregate(gains, F.struct(*[F.lit(v).alias(n) for n, v in _BEST.items()]), _extend)
+    found = found.withColumn("best", best).select(
+        "doc_id", "above", "pieces", (F.col("run.first") + F.col("best.start")).alias("start"),
+        (F.col("best.end") - F.col("best.start") + 2).alias("size"),
+    )
+    before = F.array_join(F.slice("pieces", 1, F.col("start")), "")
+    notice = F.array_join(F.slice("pieces", F.col("start") + 1, F.col("size")), "")
+    return found.select("doc_id", (F.col("above") + F.size(F.split(before, "\n")) - 1).alias("paragraph"), F.regexp_replace(notice, r"\s+\z", "").alias("notice"))
+
+
+#: State of the search for the stretch of largest sum: the sum of the stretch at hand, its start, the place, and the best so far.
+_BEST = {"sum": 0.0, "since": 0, "at": 0, "most": 0.0, "start": 0, "end": 0}
+
+
+def _extend(state: Column, gain: Column) -> Column:
+    goes_on = state["sum"] > 0
+    total = F.when(goes_on, state["sum"]).otherwise(0.0) + gain
+    since = F.when(goes_on, state["since"]).otherwise(state["at"])
+    better = total > state["most"]
+    return F.struct(
+        total.alias("sum"), since.alias("since"), (state["at"] + 1).alias("at"),
+        F.when(better, total).otherwise(state["most"]).alias("most"),
+        F.when(better, since).otherwise(state["start"]).alias("start"),
+        F.when(better, state["at"]).otherwise(state["end"]).alias("end"),
+    )
+
+
 def train(docs: DataFrame) -> dict:
     """Fit the classifier; prose comes from a bounded sample of the documents' own paragraphs.
 

@@ -1,3 +1,5 @@
+import textwrap
+
 from linegate.llm import licences
 
 DOCS = "doc_id long, text string, family string"
@@ -55,3 +57,39 @@ def test_notices_in_documents_are_found_whole(spark, tables):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+#: The usual openings of licence texts and of notices at the head of source files.
+OPENINGS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+    "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+    '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+    "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice.",
+}
+
+
+def test_openings_are_named_however_lines_break(spark):
+    rows, expected = [], []
+    for family, text in OPENINGS.items():
+        for width, sign in ((10_000, ""), (70, ""), (60, "# "), (50, " * "), (30, "// ")):
+            lines = "\n".join(sign + line for line in textwrap.wrap(text, width, break_long_words=False))
+            expected.append((len(rows), family))
+            rows.append((len(rows), f"{PROSE}\n{lines}\n{PROSE}"))
+    rows.append((len(rows), "This work is licensed under the GNU\nGeneral Public License, version 3."))
+    notices = found(spark, rows)
+    assert [(doc_id, family) for doc_id, _, family in notices] == [*expected, (len(expected), "GPL")]
+    assert all(line >= 3 for _, line, _ in notices[:-1]) and notices[-1][1] == 0
+
+
+def test_a_notice_is_given_as_it_stands(spark):
+    text = "Fine weather today.\n\n-- Released under the\n-- MIT License.\n\nMore about the weather."
+    row = licences.scan(spark.createDataFrame([(1, text, None)], DOCS)).first()
+    assert (row.paragraph, row.notice) == (2, "Released under the\n-- MIT License.")
