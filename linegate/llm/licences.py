@@ -163,8 +163,8 @@ VARIANTS = 40
 PROSE_DOCUMENTS = 300
 #: What parts words, and where a word starts behind such signs.
 NOT_WORD, WORD_START = r"[^\p{L}\p{N}]+", r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
-#: The place behind a blank line; a notice does not go on there.
-BLANK_LINE = r"(?<=\n[ \t\r]{0,99}\n)"
+#: The place where a blank line starts; a notice does not go on there.
+BLANK_LINE = r"(?<=\n)(?=[ \t\r]*+\n)"
 #: Words between two cues of one notice at most, and what a word pair that the classifier does not know takes from a stretch.
 GAP, UNRELATED = 30, 0.2
 #: Words before and after the cues that may still belong to the notice.
@@ -254,11 +254,11 @@ def _stretches(texts: DataFrame, cues: list[str], weights: dict[str, list[float]
     above = F.aggregate(F.slice("lines", 1, F.col("number")), F.lit(0), lambda a, b: a + b)
     # A piece is a word with the signs behind it, so that pieces together give the text again.
     pieces = block.where(_has_cue(F.col("block"), cues)).select(
-        "doc_id", above.alias("above"), F.split("block", WORD_START).alias("pieces")
+        "doc_id", "block", above.alias("above"), F.split("block", WORD_START).alias("pieces")
     )
-    words = F.transform("pieces", lambda p: F.lower(F.regexp_replace(p, NOT_WORD, "")))
-    terms = pieces.withColumn("words", words).withColumn("followed", _followed(F.col("words")))
-    speaks = F.transform("followed", lambda p, i: F.when(p.isin(cues) | F.get("words", i).isin(cues), i))
+    # Word by word the same as the pieces, but quicker to get than from them.
+    words = F.transform(F.split("block", NOT_WORD), F.lower)
+    speaks = _once(words, lambda w: F.zip_with(_followed(w), w, lambda a, b: a.isin(cues) | b.isin(cues)))
 
     def joined(runs: Column, at: Column) -> Column:
         """Add a cue's place to the last run, or start another."""
@@ -268,28 +268,44 @@ def _stretches(texts: DataFrame, cues: list[str], weights: dict[str, list[float]
         first = F.when(near, last["first"]).otherwise(at)
         return F.concat(others, F.array(F.struct(first.alias("first"), at.alias("last"))))
 
-    runs = F.aggregate(F.array_compact(speaks), F.array().cast("array<struct<first: int, last: int>>"), joined)
-    # Words around the cues may belong to the notice too.
-    first, last = F.greatest(F.col("run.first") - MARGIN, F.lit(0)), F.col("run.last") + MARGIN
-    found = terms.withColumn("run", F.explode(runs)).withColumn("run", F.struct(first.alias("first"), last.alias("last")))
-    size = F.col("run.last") - F.col("run.first") + 1
+    places = F.array_compact(F.transform(speaks, lambda cue, i: F.when(cue, i)))
+    runs = F.aggregate(places, F.array().cast("array<struct<first: int, last: int>>"), joined)
+
+    def cut(state: Column, run: Column) -> Column:
+        """Take a run's own pieces, with the words around it that may belong to the notice, and the line it starts on."""
+        first = F.greatest(run["first"] - MARGIN, F.lit(0))
+        between = F.array_join(F.slice("pieces", state["at"] + 1, first - state["at"]), "")
+        line = (state["line"] + F.size(F.split(between, "\n")) - 1).alias("line")
+        own = F.slice("pieces", first + 1, run["last"] + MARGIN + 1 - first).alias("pieces")
+        return F.struct(first.alias("at"), line, F.concat(state["found"], F.array(F.struct(line, own))).alias("found"))
+
+    none = F.array().cast("array<struct<line: int, pieces: array<string>>>")
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("line"), none.alias("found"))
+    found = pieces.withColumn("runs", runs).select(
+        "doc_id", "above", F.inline(F.aggregate("runs", start, cut, lambda state: state["found"]))
+    )
     values = _constant({p: max(w) for p, w in weights.items()}, "map<string, double>")
 
     def value(term: Column, otherwise: float) -> Column:
         return F.when(term.isin([*weights]), F.element_at(values, term)).otherwise(otherwise)
 
-    gains = F.zip_with(
-        F.slice("followed", F.col("run.first") + 1, size), F.slice("words", F.col("run.first") + 1, size),
-        lambda pair, word: value(pair, -UNRELATED) + value(word, 0.0),
+    gains = _once(
+        _words(F.col("pieces")),
+        lambda w: F.zip_with(_followed(w), w, lambda pair, word: value(pair, -UNRELATED) + value(word, 0.0)),
     )
     best = F.aggregate(gains, F.struct(*[F.lit(v).alias(n) for n, v in _BEST.items()]), _extend)
-    found = found.withColumn("best", best).select(
-        "doc_id", "above", "pieces", (F.col("run.first") + F.col("best.start")).alias("start"),
-        (F.col("best.end") - F.col("best.start") + 2).alias("size"),
+    found = found.withColumn("best", best)
+    before = F.array_join(F.slice("pieces", 1, F.col("best.start")), "")
+    notice = F.array_join(F.slice("pieces", F.col("best.start") + 1, F.col("best.end") - F.col("best.start") + 2), "")
+    return found.select(
+        "doc_id",
+        (F.col("above") + F.col("line") + F.size(F.split(before, "\n")) - 1).alias("paragraph"),
+        F.regexp_replace(notice, r"\s+\z", "").alias("notice"),
     )
-    before = F.array_join(F.slice("pieces", 1, F.col("start")), "")
-    notice = F.array_join(F.slice("pieces", F.col("start") + 1, F.col("size")), "")
-    return found.select("doc_id", (F.col("above") + F.size(F.split(before, "\n")) - 1).alias("paragraph"), F.regexp_replace(notice, r"\s+\z", "").alias("notice"))
+
+
+def _words(pieces: Column) -> Column:
+    return F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, NOT_WORD, "")))
 
 
 #: State of the search for the stretch of largest sum: the sum of the stretch at hand, its start, the place, and the best so far.
