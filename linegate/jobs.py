@@ -70,6 +70,10 @@ def trip_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return trip_reports.trip_duration_percentiles(_trips(spark, tables_dir))
 
 
+def peak_cabs_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_reports.peak_cabs_in_use(_trips(spark, tables_dir))
+
+
 def approx_distinct_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_reports.approx_distinct_zone_pairs(_trips(spark, tables_dir))
 
@@ -201,6 +205,15 @@ def stream_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def track_object_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_log.track_object_delivery(
+        _objects(spark, tables_dir, "trip_csv"),
+        _notices(spark, tables_dir),
+        read_table(spark, tables_dir, "ingest_runs"),
+        read_table(spark, tables_dir, "ingest_run_files"),
+    )
+
+
 def ingest_summary_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_log.ingest_summary_by_run(
         read_table(spark, tables_dir, "ingest_runs"),

@@ -32,6 +32,7 @@ from linegate.schemas import FLOAT, INTEGER, LOAD_KINDS, PARSER_KINDS, TAXI_TRIP
 RAW_LINE = "raw_line"
 ERROR_KIND = "error_kind"
 ERROR_COLUMN = "error_column"
+WELL_FORMED = "_well_formed"
 PLAIN = "_plain"
 
 
@@ -251,6 +252,16 @@ def split_fields(
     )
 
 
+def split_well_formed(
+    lines: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "value", keep: Sequence[str] = ()
+) -> DataFrame:
+    """``split_fields`` with a column ``_well_formed``: False for lines that are ``bad_csv``."""
+    tok = _tokenize(lines, line_col, list(keep), schema)
+    # Plain lines are not checked: they are well-formed.
+    well_formed = F.coalesce(~F.col("_bad_csv"), F.lit(True)).alias(WELL_FORMED)
+    return tok.select(*keep, RAW_LINE, well_formed, *[F.col(_text(i)).alias(n) for i, n in enumerate(schema.names)])
+
+
 def cast_fields(
     lines: DataFrame, schema: LineSchema = TAXI_TRIPS, line_col: str = "value", keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -21,7 +21,6 @@ from linegate.schemas import LOAD_KINDS, PARSER_KINDS, TAXI_TRIPS, LineSchema
 from linegate.sinks.tables import dynamic_partition_overwrite
 
 
-
 def stream_ingest_lag(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     """Per committed micro-batch: its files and the seconds from their arrival to its commit."""
     files = run_files.groupBy("run_id", *FILE).agg(F.min("modified_at").alias("modified_at"))
@@ -71,6 +70,46 @@ def missed_objects(objects: DataFrame, runs: DataFrame, run_files: DataFrame) ->
     return objects.join(read.select(*FILE, F.col("modified_at").alias("uploaded_at")), [*FILE, "uploaded_at"], "left_anti")
 
 
+def first_loads(objects: DataFrame, runs: DataFrame, run_files: DataFrame) -> DataFrame:
+    """Objects whose present version a committed run has read, with the ``run_id`` of the first one to commit."""
+    present = run_files.join(objects.select(*FILE, F.col("uploaded_at").alias("modified_at")), [*FILE, "modified_at"])
+    read = present.join(runs.where(COMMITTED).select("run_id", "committed_at"), "run_id")
+    first = F.min(F.struct("committed_at", "run_id"))
+    return read.groupBy(*FILE).agg(first.alias("_first")).select(*FILE, "_first.run_id")
+
+
+def track_object_delivery(objects: DataFrame, notices: DataFrame, runs: DataFrame, run_files: DataFrame) -> DataFrame:
+    """Each object from its notice through all runs: when it was announced, how often it was read and loaded, its status.
+
+    A load is a read by a committed run. ``status`` is the first that fits of: ``repeated`` (loaded more than once),
+    ``loaded``, ``outdated`` (only an older version was loaded), ``interrupted`` (read by runs that stopped early), ``unread``.
+    """
+    key = [*FILE, "generation"]
+    announced = notices.where("event_type = 'OBJECT_FINALIZE'").groupBy(*key).agg(F.min("publish_time").alias("announced_at"))
+    age = F.col("uploaded_at") - F.col("modified_at")
+    none = F.expr("INTERVAL '0' SECOND")
+    # A run counts once for an object, however often it lists it.
+    per_run = run_files.join(objects.select(*FILE, "uploaded_at"), FILE).groupBy("run_id", *FILE).agg(
+        F.bool_or(age == none).alias("present"), F.bool_or(age > none).alias("older")
+    )
+    committed = F.col("committed_at").isNotNull()
+    read = per_run.join(runs.select("run_id", "committed_at"), "run_id").groupBy(*FILE).agg(
+        F.count_if("present").alias("reads"),
+        F.count_if(F.col("present") & committed).alias("loads"),
+        F.min(F.when(F.col("present"), F.col("committed_at"))).alias("first_loaded_at"),
+        F.bool_or(F.col("older") & committed).alias("_outdated"),
+    )
+    reads, loads = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("reads", "loads"))
+    status = (
+        F.when(loads > 1, "repeated").when(loads == 1, "loaded").when(F.col("_outdated"), "outdated")
+        .when(reads > 0, "interrupted").otherwise("unread")
+    )
+    return objects.join(announced, key, "left").join(read, FILE, "left").select(
+        "object_name", "bucket", "uploaded_at", "announced_at",
+        reads.alias("reads"), loads.alias("loads"), "first_loaded_at", status.alias("status"),
+    )
+
+
 def ingest_missed_objects(
     spark: SparkSession,
     lines: DataFrame,
@@ -120,3 +159,26 @@ FROM f JOIN ingest_runs USING (run_id)
 WHERE mode = 'stream' AND committed_at IS NOT NULL
 GROUP BY run_id, committed_at
 """
+
+TRACK_OBJECT_DELIVERY_SQL = """
+WITH o AS (SELECT * FROM landing_objects WHERE kind = 'trip_csv'),
+r AS (
+  SELECT o.object_name, r.run_id, r.committed_at,
+         bool_or(f.modified_at = o.uploaded_at) AS present, bool_or(f.modified_at < o.uploaded_at) AS older
+  FROM o JOIN ingest_run_files f USING (bucket, object_name) JOIN ingest_runs r USING (run_id)
+  GROUP BY ALL),
+s AS (
+  SELECT o.object_name, o.bucket, o.uploaded_at,
+         (SELECT min(n.publish_time) FROM object_notices n
+          WHERE n.event_type = 'OBJECT_FINALIZE' AND n.bucket = o.bucket AND n.object_name = o.object_name
+            AND n.generation = o.generation) AS announced_at,
+         (SELECT count(*) FROM r WHERE r.object_name = o.object_name AND present) AS reads,
+         (SELECT count(committed_at) FROM r WHERE r.object_name = o.object_name AND present) AS loads,
+         (SELECT min(committed_at) FROM r WHERE r.object_name = o.object_name AND present) AS first_loaded_at,
+         (SELECT count(committed_at) FROM r WHERE r.object_name = o.object_name AND older) AS older_loads
+  FROM o)
+SELECT * EXCLUDE (older_loads),
+       CASE WHEN loads > 1 THEN 'repeated' WHEN loads = 1 THEN 'loaded' WHEN older_loads > 0 THEN 'outdated'
+            WHEN reads > 0 THEN 'interrupted' ELSE 'unread' END AS status
+FROM s
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linegate.functions.timestamps import (
+    MICROS_PER_SECOND,
     seconds_between,
     utc_date,
     utc_hour_of_day,
@@ -316,6 +317,44 @@ def top_pickup_zones(trips: DataFrame, min_share: float = 0.03) -> DataFrame:
     )
 
 
+def peak_cabs_in_use(trips: DataFrame) -> DataFrame:
+    """Per vendor and UTC date: the most trips under way at once, and the first pick-up time with that many.
+
+    Repeated rows are one trip. A trip is under way from its pick-up until just before its drop-off;
+    trips that end no later than they begin are left out, and dates are those with a pick-up.
+
+    Trips become +1 at the pick-up and -1 at the drop-off, summed per instant. Running sums are taken within
+    each minute, and then over the minutes, so that no task holds all trips of a vendor.
+    """
+    begin, end = F.unix_micros(PICKUP), F.unix_micros(DROPOFF)
+    under_way = trips.dropDuplicates().where(begin < end)
+    changes = F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("change"), F.lit(True).alias("pickup")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("pickup")),
+    )
+    instants = under_way.select("VendorID", F.inline(changes)).groupBy("VendorID", "at").agg(
+        F.sum("change").alias("change"), F.bool_or("pickup").alias("pickup")
+    )
+    minute = F.floor(F.col("at") / F.lit(60 * MICROS_PER_SECOND)).alias("minute")
+    within = Window.partitionBy("VendorID", "minute").orderBy("at")
+    running = instants.select("*", minute).withColumn("cabs", F.sum("change").over(within))
+    # The largest count wins, and the earliest of its times.
+    per_minute = running.groupBy("VendorID", "minute").agg(
+        F.sum("change").alias("change"),
+        F.max(F.when(F.col("pickup"), F.struct("cabs", (-F.col("at")).alias("before")))).alias("peak"),
+    )
+    earlier = Window.partitionBy("VendorID").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    cabs = F.col("peak.cabs") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    time = F.timestamp_micros(-F.col("peak.before"))
+    peaks = per_minute.select("VendorID", "peak", cabs.alias("cabs")).where("peak IS NOT NULL")
+    return peaks.groupBy("VendorID", utc_date(time).alias("pickup_date")).agg(
+        F.max(F.struct("cabs", "peak.before")).alias("peak")
+    ).select(
+        "VendorID", "pickup_date", F.col("peak.cabs").alias("peak_cabs"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_time"),
+    )
+
+
 # Result SQL (DuckDB, tables registered as views under their names) stating
 # what each report returns; the tests compare the reports with it.
 
@@ -402,3 +441,17 @@ LOADED_TRIPS_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 DEDUPE_LOADED_TRIPS_SQL = "SELECT DISTINCT * FROM loaded_trips"
+
+# At each pick-up time, the vendor's pick-ups so far less its drop-offs so far.
+PEAK_CABS_IN_USE_SQL = """
+WITH t AS (
+  SELECT VendorID, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d
+  FROM (SELECT DISTINCT * FROM loaded_trips) WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+e AS (SELECT VendorID, p AS moment, 1 AS change FROM t UNION ALL SELECT VendorID, d, -1 FROM t),
+n AS (SELECT DISTINCT VendorID, moment, sum(change) OVER (PARTITION BY VendorID ORDER BY moment) AS cabs FROM e),
+c AS (
+  SELECT VendorID, CAST(timezone('UTC', moment) AS DATE) AS pickup_date, moment, cabs
+  FROM n SEMI JOIN t ON t.VendorID = n.VendorID AND t.p = n.moment),
+r AS (SELECT *, row_number() OVER (PARTITION BY VendorID, pickup_date ORDER BY cabs DESC, moment) AS place FROM c)
+SELECT VendorID, pickup_date, cabs AS peak_cabs, moment AS peak_time FROM r WHERE place = 1
+"""

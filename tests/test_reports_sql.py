@@ -25,6 +25,8 @@ CASES = [
     (jobs.duplicate_data_lines, line_reports.DUPLICATE_DATA_LINES_SQL),
     (jobs.text_object_line_stats, line_reports.TEXT_OBJECT_LINE_STATS_SQL),
     (jobs.stream_ingest_lag, run_log.STREAM_INGEST_LAG_SQL),
+    (jobs.track_object_delivery, run_log.TRACK_OBJECT_DELIVERY_SQL),
+    (jobs.peak_cabs_in_use, trip_reports.PEAK_CABS_IN_USE_SQL),
     (jobs.redelivered_objects, line_reports.REDELIVERED_OBJECTS_SQL),
 ]
 
@@ -39,7 +41,7 @@ def test_report_matches_sql(spark, data_root, job, sql, scale):
 @pytest.mark.parametrize(
     "job",
     [jobs.hourly_trip_counts, jobs.daily_vendor_revenue, jobs.hourly_demand_by_zone, jobs.late_uploads,
-     jobs.arrival_delay_by_hour, jobs.approx_distinct_zone_pairs, jobs.late_trip_rows],
+     jobs.arrival_delay_by_hour, jobs.peak_cabs_in_use, jobs.approx_distinct_zone_pairs, jobs.late_trip_rows],
     ids=lambda j: j.__name__,
 )
 def test_reports_ignore_session_time_zone(spark, tables, job):
