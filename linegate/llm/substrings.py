@@ -13,7 +13,8 @@ in a document with a smaller id. Two passes over the texts find these windows:
    groups them exactly and finds the first document of each. A task settles
    first what it can: of a window that several of its documents have, only the
    first document's copy still needs comparing, so a passage that many documents
-   share puts at most a few rows per task into its group.
+   share puts at most a few rows per task into its group. The starts of settled
+   windows travel as one row per document.
 
 Windows are compared by 96 bits of hash.
 """
@@ -57,39 +58,45 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     starts = repeated_windows(docs, window)
 
     @F.arrow_udf("kept_text string, n_words long, n_removed long")
-    def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = [_cut(t.as_py(), w.as_py(), window) for t, w in zip(texts, windows, strict=True)]
+    def cut(texts: pa.Array, starts: pa.Array, packed: pa.Array) -> pa.Array:
+        rows = [
+            _cut(t.as_py(), _unpacked(s.as_py(), p.as_py()), window) for t, s, p in zip(texts, starts, packed, strict=True)
+        ]
         kept, words, removed = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
             ["kept_text", "n_words", "n_removed"],
         )
 
-    starts = starts.withColumnsRenamed({"doc_id": "_of_doc", "starts": "_starts"})
+    starts = starts.withColumnsRenamed({"doc_id": "_of_doc", "starts": "_starts", "packed": "_packed"})
     joined = docs.join(starts, docs.doc_id == starts["_of_doc"], "left")
     return (
-        joined.withColumn("_cut", cut(F.col("text").cast("string"), "_starts"))
+        joined.withColumn("_cut", cut(F.col("text").cast("string"), "_starts", "_packed"))
         .withColumn("kept_text", F.col("_cut.kept_text"))
         .withColumn("removal", F.struct("_cut.n_words", "_cut.n_removed"))
-        .drop("_of_doc", "_starts", "_cut")
+        .drop("_of_doc", "_starts", "_packed", "_cut")
     )
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Rows (doc_id, starts): the word positions at which a window starts that an earlier document has."""
+    """Rows (doc_id, starts, packed): the word positions at which a window starts that an earlier document has.
+
+    Positions are listed in ``starts`` or stand in ``packed`` as little-endian 32-bit integers.
+    """
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_anchors(texts, window))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _candidates(batches, window, sketch.value)
 
-    found = texts.mapInArrow(candidates, "key long, more int, doc_id long, start int, settled boolean")
-    same = Window.partitionBy("key", "more", "settled")
+    found = texts.mapInArrow(candidates, "key long, more int, doc_id long, start int, packed binary")
+    settled = F.col("packed").isNotNull()
+    same = Window.partitionBy("key", "more", settled)
     return (
         found.withColumn("first_id", F.min("doc_id").over(same))
-        .where("settled or doc_id > first_id")
+        .where(settled | (F.col("doc_id") > F.col("first_id")))
         .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("starts"))
+        .agg(F.collect_list("start").alias("starts"), F.collect_list("packed").alias("packed"))
     )
 
 
@@ -225,28 +232,45 @@ def _candidates(batches: Iterator[pa.RecordBatch], window: int, sketch: np.ndarr
 
 
 def _settle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Mark the windows that an earlier document of this task has; those need no comparison with others.
+    """Set apart the windows that an earlier document of this task has; those need no comparison with others.
 
-    They travel under a key of their own, so that they crowd nobody's group.
+    They travel packed, a row per document, under a key of their own, so that they crowd nobody's group.
     """
     keys, more, doc_ids, starts = (np.concatenate(parts) for parts in zip(*held, strict=True))
-    order = np.lexsort((doc_ids, keys))
-    keys, more, doc_ids, starts = keys[order], more[order], doc_ids[order], starts[order]
+    order = np.lexsort((doc_ids, more, keys))
+    keys, more, doc_ids, starts = keys[order], more[order], doc_ids[order], starts[order].astype("<i4")
     new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (more[1:] != more[:-1])))
     first = doc_ids[np.flatnonzero(new)][np.cumsum(new) - 1]
     settled = doc_ids > first
-    keys = np.where(settled, doc_ids, keys.view(np.int64))
-    more = np.where(settled, starts, more.astype(np.uint32).view(np.int32))
-    arrays = [keys, more.astype(np.int32), doc_ids, starts.astype(np.int32), settled]
-    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["key", "more", "doc_id", "start", "settled"])
+    by_doc = np.flatnonzero(settled)[np.argsort(doc_ids[settled], kind="stable")]
+    docs, edges = np.unique(doc_ids[by_doc], return_index=True)
+    packed = [part.tobytes() for part in np.split(starts[by_doc], edges[1:])] if len(docs) else []
+    open_rows, none = ~settled, np.zeros(len(docs), np.int32)
+    n = int(open_rows.sum())
+    single = np.arange(n + len(docs)) < n
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate((keys[open_rows].view(np.int64), docs))),
+            pa.array(np.concatenate((more[open_rows].astype(np.uint32).view(np.int32), none))),
+            pa.array(np.concatenate((doc_ids[open_rows], docs))),
+            pa.array(np.concatenate((starts[open_rows], none)), mask=~single),
+            pa.array([None] * n + packed, pa.binary()),
+        ],
+        ["key", "more", "doc_id", "start", "packed"],
+    )
+
+
+def _unpacked(starts: list[int] | None, packed: list[bytes] | None) -> np.ndarray:
+    """All positions of ``repeated_windows``' two columns."""
+    return np.concatenate((np.array(starts or [], np.int32), np.frombuffer(b"".join(packed or []), "<i4")))
 
 
-def _cut(text: str | None, starts: list[int] | None, window: int) -> tuple[str, int, int]:
+def _cut(text: str | None, starts: np.ndarray, window: int) -> tuple[str, int, int]:
     words = (text or "").encode("utf-8", "surrogatepass").split()
-    if starts:
+    if len(starts):
         edges = np.zeros(len(words) + 1, np.int64)
         np.add.at(edges, starts, 1)
-        np.add.at(edges, np.asarray(starts) + window, -1)
+        np.add.at(edges, starts + window, -1)
         covered = np.cumsum(edges[:-1]) > 0
         kept = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone]
     else:
