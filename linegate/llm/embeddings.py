@@ -29,14 +29,16 @@ from linegate.llm.storage import durable
 
 COSINE = 0.95
 #: Vectors of a block, and the most top nodes with the size of the sample that they come from.
-BLOCK = 4096
+BLOCK = 8192
 TOP_NODES = 256
 SAMPLE = 2000
 #: Nodes with so few vectors, or so small a radius, are compared vector by vector, so many rows at a time.
-LEAF, LEAF_RADIUS, ROWS = 16, 0.4, 512
+LEAF, LEAF_RADIUS, ROWS = 64, 0.05, 512
 #: Radius of a block's first level; the shared top nodes stand for the wider ones. A wide ball with few vectors
 #: excludes little.
 WIDEST = 0.5
+#: Cells of the table in which some vectors are matched with the blocks that they visit.
+VISITS = 1 << 22
 _SLACK = 1e-7
 #: Bound on the error of a distance in single precision.
 _ROUGH = 5e-3
@@ -118,15 +120,16 @@ def _links_of_size(groups: DataFrame, count: int, cosine: float, reach: float) -
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector to its own block, and to those that it visits."""
-        for batch in batches:
+        few = max(1, VISITS // len(blocks))
+        for batch in (b.slice(at, few) for b in batches for at in range(0, len(b), few)):
             distance = _distances(_vectors(batch), top)
             ids, node = batch.column("group_id").to_numpy(), distance.argmin(axis=1)
             home = first[node] + ids % number[node]
             meets = (home[:, None] < blocks) == ((home[:, None] + blocks) % 2 == 1)
             near = (distance <= radius + reach)[:, owner]
             row, block = np.nonzero(meets & near | (home[:, None] == blocks))
-            for at in range(0, len(row), BLOCK):
-                part = slice(at, at + BLOCK)
+            for at in range(0, len(row), 8 * ROWS):
+                part = slice(at, at + 8 * ROWS)
                 sent = batch.take(pa.array(row[part]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block[part]), pa.array(home[row[part]] != block[part]), *sent.columns],

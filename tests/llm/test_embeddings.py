@@ -55,3 +55,17 @@ def test_tree_covers_every_point():
                 walk(child)
 
     walk(embeddings.cover_tree(vectors))
+
+
+def test_radii_halve_from_level_to_level():
+    random = np.random.default_rng(5)
+    # Made-up vectors in clusters within clusters, each level a third as wide as the one above.
+    vectors = random.normal(size=(3, 24))
+    for width in (0.3, 0.1, 0.03, 0.01):
+        vectors = np.repeat(vectors, 6, axis=0) + random.normal(scale=width / 3, size=(len(vectors) * 6, 24))
+    vectors = embeddings._unit(vectors)
+
+    def levels(node):
+        return 1 + max((levels(child) for child in node.children), default=-1)
+
+    assert levels(embeddings.cover_tree(vectors)) >= 3
