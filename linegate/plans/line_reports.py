@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linegate.functions.timestamps import utc_date, utc_month_text
 from linegate.operators import classify
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, TAXI_TRIPS, LineSchema
+from linegate.sources.lines import without_final_cr
 
 OBJECT = "object_name"
 LINE_NO = "line_no"
@@ -21,7 +22,7 @@ LINE_NO = "line_no"
 
 def as_read(line: F.Column) -> F.Column:
     """The line as a text reader returns it: one trailing CR removed."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return without_final_cr(line)
 
 
 def data_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

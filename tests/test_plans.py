@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale."""
 
+import re
+
 from linegate.operators import classify
 from linegate.sources.lines import read_lines_skip_header
 
@@ -17,6 +19,14 @@ def test_classifier_runs_without_python_and_tokenizes_once(spark, data_root):
     assert "Generate" in plan
 
 
+def test_code_for_parsing_lines_is_small_enough_to_be_compiled(spark, workdir, capsys):
+    spark.createDataFrame([("1,x",)], "value string").write.parquet(f"{workdir}/lines")
+    classify.parse_lines(spark.read.parquet(f"{workdir}/lines")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
 def test_header_removal_never_shuffles_lines(spark, workdir):
     import os
 
