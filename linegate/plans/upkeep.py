@@ -21,6 +21,7 @@ from linegate.plans.runs import RUN_ID
 from linegate.schemas import TAXI_TRIPS, LineSchema
 from linegate.sinks import releases
 from linegate.sinks.tables import check_same_columns
+from linegate.sources.lines import broadcast_if_small
 
 
 def repair_rejects(
@@ -106,8 +107,13 @@ def backfill_month(
     touched = [r[0] for r in table.where(of_month).select(part).distinct().collect()]
     others = table.where(part.isin(touched) & ~of_month).drop(releases.PART)
 
-    originals = objects.select(OBJECT).join(redelivered_objects(lines, objects), OBJECT, "left_anti")
-    parsed = classified_data_lines(lines.join(originals, OBJECT, "left_semi"), schema)
-    fresh = classify.loadable_rows(parsed, schema).where(of_month)
-    untouched = [p for p in parts.get(valid_table, []) if p not in set(touched)]
-    releases.release(spark, release_table, {valid_table: others.union(fresh)}, keep={valid_table: untouched})
+    originals = objects.select(OBJECT).join(redelivered_objects(lines, objects), OBJECT, "left_anti").persist()
+    try:
+        # The names are few beside the lines, which then need no shuffle.
+        size = originals.agg(F.sum(F.octet_length(OBJECT) + 16)).first()[0] or 0
+        wanted_lines = lines.join(broadcast_if_small(originals, size), OBJECT, "left_semi")
+        fresh = classify.loadable_rows(classified_data_lines(wanted_lines, schema), schema).where(of_month)
+        untouched = [p for p in parts.get(valid_table, []) if p not in set(touched)]
+        releases.release(spark, release_table, {valid_table: others.union(fresh)}, keep={valid_table: untouched})
+    finally:
+        originals.unpersist()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,20 +54,31 @@ def read_released(spark: SparkSession, releases: str, *tables: str) -> list[Data
 
 
 def release(
-    spark: SparkSession, releases: str, rows: Mapping[str, DataFrame], keep: Mapping[str, Collection[str]] | None = None
+    spark: SparkSession,
+    releases: str,
+    rows: Mapping[str, DataFrame],
+    keep: Mapping[str, Collection[str]] | None = None,
+    split_by: Column | None = None,
 ) -> int:
     """Write ``rows`` (table to new rows) and release them together; return the number of the release.
 
     Of the former parts of these tables only those named in ``keep`` still count. Other tables stay
     as they are. Rows whose columns differ from their table's are refused before anything is written.
+    With ``split_by`` (text) the rows of each of its values make a part of their own, all in one write.
     """
     for table, df in rows.items():
         check_same_columns(spark.table(table).schema, with_part(df.schema), table)
     last, parts = released_parts(spark, releases)
     for table, df in rows.items():
         part = f"{last + 1}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(PART, F.lit(part)).write.insertInto(table)
-        parts[table] = [*(keep or {}).get(table, []), part]
+        named = F.lit(part) if split_by is None else F.concat_ws("-", F.lit(part), split_by)
+        df.withColumn(PART, named).write.insertInto(table)
+        new = [part]
+        if split_by is not None:
+            # Parts are folders, so their names are found without reading any row.
+            written = spark.table(table).where(F.col(PART).startswith(part)).select(PART).distinct()
+            new = [name for (name,) in written.collect()]
+        parts[table] = [*(keep or {}).get(table, []), *new]
     entries = [(last + 1, table, part) for table, named in parts.items() for part in named]
     # One file, so that readers find the whole release or none of it.
     spark.createDataFrame(entries, RELEASES_SCHEMA).coalesce(1).write.insertInto(releases)

@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linegate.operators.repair import repair_lines
@@ -188,3 +189,13 @@ def test_peak_cabs_match_a_count_at_every_pick_up(spark):
     for (vendor, p), (cabs,) in peaks.items():
         best[vendor, p.date()] = min(best.get((vendor, p.date()), (0, p)), (-cabs, p))
     assert {(v, -n, p) for (v, _), (n, p) in best.items()} == {tuple(r) for r in got}
+
+
+def test_one_release_may_hold_a_part_per_value(spark, workdir):
+    table, log = f"parts_{uuid.uuid4().hex[:8]}", f"parts_log_{uuid.uuid4().hex[:8]}"
+    releases.ensure_released(spark, log, {table: T.StructType.fromDDL("month string, n long")}, workdir)
+    rows = spark.createDataFrame([("2024-01", 1), ("2024-02", 2), ("2024-01", 3)], "month string, n long")
+    assert releases.release(spark, log, {table: rows}, split_by=F.col("month")) == 1
+    found = releases.read_released(spark, log, table)[0].collect()
+    assert sorted(r.n for r in found) == [1, 2, 3]
+    assert len({r.part for r in found}) == 2 and len({(r.part, r.month) for r in found}) == 2
