@@ -72,3 +72,61 @@ def test_accepted_requests_run_and_rejected_ones_are_reported(spark, workdir):
     assert {i: r.status for i, r in rows.items()} == {1: "succeeded", 2: "failed", 3: "rejected"}
     assert rows[3].problem == "missing:input" and "none.txt" in rows[2].error
     assert sorted(r.value for r in spark.read.text(f"{workdir}/out").collect()) == ["", "a", "b"]
+
+
+def test_loads_share_one_parse_and_keep_their_own_outcomes(spark, workdir, monkeypatch):
+    import uuid
+
+    from linegate.plans import ingest
+    from linegate.schemas import TAXI_TRIPS
+
+    # Made-up trip files: two that load, one with an impossible date, one that is not UTF-8, one with only a header.
+    trip = "1,2024-03-01 10:00:00,2024-03-01 10:09:00,1,1.5,1,N,4,5,1,9.5,0,0.5,1,0,0.3,11.3"
+    files = {
+        "a 1.csv": [trip, trip, "x"], "a 2.csv": [trip], "b.csv": [trip.replace("03-01 10:00", "02-31 10:00")],
+        "c.csv": [b"\xff"], "d.csv": [],
+    }
+    for name, lines in files.items():
+        with open(f"{workdir}/{name}", "wb") as file:
+            file.write(b"\n".join(x if isinstance(x, bytes) else x.encode() for x in [TAXI_TRIPS.header, *lines]))
+    inputs = ["a*", "a 1.csv", "b.csv", "c.csv", "d.csv", "none.csv", "a 2.csv"]
+    rows = [(i, T, "csv_to_table", f"gs://{name}", "ds.t", "ds.bad", None) for i, name in enumerate(inputs)]
+    rows.append((7, T, "csv_to_table", "gs://a 2.csv", "ds.bad", "ds.t", None))
+    mark, parses, classify = uuid.uuid4().hex[:8], [], ingest.classify_data_lines
+    monkeypatch.setattr(ingest, "classify_data_lines", lambda *a, **b: parses.append(1) or classify(*a, **b))
+
+    def run(which):
+        found = launch.run_launch_requests(
+            spark, spark.createDataFrame(which, SCHEMA), resolve_input=lambda p: p.replace("gs://", f"{workdir}/"),
+            resolve_table=lambda name: (f"{name.replace('.', '_')}_{mark}", f"{workdir}/tables/{name}"),
+        )
+        return {r.request_id: r for r in found.collect()}
+
+    found = run(rows)
+    assert {i: (r.status, r.valid_rows, r.invalid_rows) for i, r in found.items()} == {
+        0: ("succeeded", 3, 1), 1: ("succeeded", 2, 1), 2: ("failed", None, None), 3: ("failed", None, None),
+        4: ("succeeded", 0, 0), 5: ("failed", None, None), 6: ("succeeded", 1, 0), 7: ("failed", None, None),
+    }
+    assert "1 line(s)" in found[2].error and "UTF" in found[3].error and "none.csv" in found[5].error
+    assert "has columns" in found[7].error
+    assert spark.table(f"ds_t_{mark}").count() == 6 and spark.table(f"ds_bad_{mark}").count() == 2
+    parses.clear()
+    run([r for r in rows if r[0] in (0, 1, 4, 6)])
+    assert len(parses) == 1
+
+
+def test_a_request_reads_what_an_earlier_one_wrote(spark, workdir):
+    with open(f"{workdir}/in.txt", "w", encoding="utf-8") as file:
+        file.write("a\nb")
+    # Made-up requests: a copy, a copy of that copy, and one whose output is taken.
+    rows = [
+        (1, T, "text_copy", "gs://in.txt", None, None, "gs://out/x"),
+        (2, T, "text_copy", "gs://out/*", None, None, "gs://again"),
+        (3, T, "text_copy", "gs://in.txt", None, None, "gs://out/x"),
+    ]
+    found = launch.run_launch_requests(
+        spark, spark.createDataFrame(rows, SCHEMA),
+        resolve_input=lambda p: p.replace("gs://", f"{workdir}/"), resolve_output=lambda p: p.replace("gs://", f"{workdir}/"),
+    )
+    assert {r.request_id: r.status for r in found.collect()} == {1: "succeeded", 2: "succeeded", 3: "failed"}
+    assert sorted(r.value for r in spark.read.text(f"{workdir}/again").collect()) == ["a", "b"]
