@@ -76,3 +76,18 @@ def test_parse_reads_its_input_once(spark, workdir):
     # Finding each file's first line takes one more read.
     lines = read_lines_skip_header(spark, f"{workdir}/in")
     assert _plan(classify.diagnostics(classify.parse_lines(lines))).count("FileScan text") == 2
+
+
+def test_unloadable_rows_of_a_failed_load_are_kept(spark, workdir):
+    import pytest
+
+    from linegate.plans import ingest
+    from linegate.schemas import TAXI_TRIPS
+
+    # A made-up trip on a day that does not exist.
+    with open(f"{workdir}/a.csv", "w", encoding="utf-8") as file:
+        file.write(f"{TAXI_TRIPS.header}\n1,2024-02-31 10:00:00,2024-03-01 10:09:00,1,1.5,1,N,4,5,1,9.5,0,0.5,1,0,0.3,11.3")
+    with pytest.raises(ingest.UnloadableRowsError) as failed:
+        ingest.ingest_csv(spark, f"{workdir}/a.csv", "never_made", "never_made_either")
+    assert failed.value.rows.storageLevel.useMemory
+    assert [r.error_kind for r in failed.value.rows.collect()] == ["bad_timestamp"]
