@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from linegate.operators import classify
 
@@ -113,6 +114,16 @@ def test_error_column_is_first_failing_column(spark):
     assert got == [("bad_int", "VendorID"), ("empty_line", None)]
 
 
+def test_lines_with_empty_numbers_are_plain(spark):
+    # Made-up lines: one without passengers and rate, one whose only fault is an empty fare, and an empty one.
+    df = spark.createDataFrame([(replace(4, "").replace(",1,N,", ",,N,"),), (replace(11, ""),), ("",)], "value string")
+    rows = classify.parse_lines(df).select("*", classify.is_plain_line(F.col("raw_line")).alias("plain")).collect()
+    assert [(r.plain, r.error_kind, r.error_column) for r in rows] == [
+        (True, "bad_int", "passenger_count"), (True, "bad_float", "fare_amount"), (False, "empty_line", None)
+    ]
+    assert rows[0].RatecodeID is None and rows[0].total_amount == 19.8 and rows[1].fare_amount is None
+
+
 def test_split_fields_keeps_text_verbatim(spark):
     df = spark.createDataFrame([(replace(7, '" a"'),), ("",), ("1,2",)], "value string")
     rows = {r.raw_line: r for r in classify.split_fields(df).collect()}
