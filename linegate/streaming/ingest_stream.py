@@ -37,6 +37,7 @@ from linegate.plans.runs import MODIFIED_AT, RunLog, ensure_log, file_names, log
 from linegate.schemas import LOAD_KINDS, PARSER_KINDS, REJECTS_SCHEMA, TAXI_TRIPS, LineSchema
 from linegate.sinks.tables import ensure_table, overwrite_partition, table_location
 from linegate.sources import lines as line_source
+from linegate.streaming.arrivals import start_file_stream
 
 BATCH_ID = "batch_id"
 #: Folder beside a table's partitions that names its checkpoint; readers of the table skip it.
@@ -170,9 +171,7 @@ def start_ingest_stream(
         .writeStream.foreachBatch(ingest_batch_writer(valid_table, invalid_table, schema, on_unloadable, log))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_file_stream(spark, writer, available_now)
 
 
 FAILURES_SCHEMA = T.StructType(
@@ -241,9 +240,7 @@ def start_whole_file_ingest(
         .writeStream.foreachBatch(whole_files_batch_writer(valid_table, invalid_table, failures_table, folder, schema))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_file_stream(spark, writer, available_now)
 
 
 def with_batch_id(struct: T.StructType) -> T.StructType:
@@ -306,6 +303,4 @@ def start_reject_alerts(
         .writeStream.foreachBatch(alerts_batch_writer(alerts_table, folder, threshold, schema))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_file_stream(spark, writer, available_now)

@@ -35,6 +35,19 @@ def test_file_arrivals_emit_each_file_once(spark, workdir):
     assert sorted(r.length for r in rows) == [2, 3, 3]
 
 
+def test_new_files_are_not_looked_up_in_a_task_each(spark, workdir):
+    landing, files = f"{workdir}/landing", 40 + spark.sparkContext.defaultParallelism
+    for n in range(files):
+        _write(f"{landing}/{n}.csv", "header\nx\n")
+    alerts = f"t_alerts_{os.getpid()}"
+    query = ingest_stream.start_reject_alerts(spark, landing, alerts, f"{workdir}/ckpt", alerts_location=f"{workdir}/alerts")
+    query.awaitTermination()
+    assert spark.table(alerts).count() == files
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(str(query.runId))]
+    assert jobs and max(status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < files
+
+
 NOTICE_SCHEMA = (
     "message_id bigint, publish_time timestamp, event_type string, bucket string, object_name string, "
     "generation bigint, event_time timestamp, payload string"
