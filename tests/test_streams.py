@@ -39,7 +39,7 @@ def test_new_files_are_not_looked_up_in_a_task_each(spark, workdir):
     landing, files = f"{workdir}/landing", 40 + spark.sparkContext.defaultParallelism
     for n in range(files):
         _write(f"{landing}/{n}.csv", "header\nx\n")
-    alerts = f"t_alerts_{os.getpid()}"
+    alerts = f"t_looked_up_{os.getpid()}"
     query = ingest_stream.start_reject_alerts(spark, landing, alerts, f"{workdir}/ckpt", alerts_location=f"{workdir}/alerts")
     query.awaitTermination()
     assert spark.table(alerts).count() == files
